@@ -21,14 +21,14 @@ from playmart.functions.time import calendar_parts, epoch_ms_to_start_time
 PLAY_PAGE = "NextSong"
 
 
-def build_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
+def build_songplays(events: DataFrame, songs: DataFrame, keep_ts: bool = False) -> DataFrame:
     """Song-play fact from staged log records and staged songs.
 
     The song lookup is an exact left equi-join on (artist name, title): case,
     blanks and accent forms matter and a NULL side never matches. A popular
     song is a hot join key; the join is a plain equi-join so that adaptive
     execution can split skewed partitions or broadcast the catalog when its
-    measured size is small.
+    measured size is small. `keep_ts` adds the record's raw ts for audits.
     """
     plays = events.where(F.col("page") == F.lit(PLAY_PAGE)).select(
         "artist", "song", "userId", "sessionId", "ts", "level", "location", "userAgent"
@@ -49,6 +49,7 @@ def build_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("sessionId").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
+        *([F.col("ts")] if keep_ts else []),
     )
 
 

@@ -7,10 +7,14 @@ several builders from columnar Parquet.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from playmart import schemas
 from playmart.operators import reports, star
 from playmart.plans.warehouse import Warehouse
+from playmart.sources import raw_json
 from playmart.sources.staging import stage_events, stage_songs
 
 STAR_TABLES = ("fct_songplays", "dim_users", "dim_songs", "dim_artists", "dim_time")
@@ -61,3 +65,66 @@ def run_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
             warehouse.table("fct_songplays"), warehouse.table("dim_artists")
         ),
     }
+
+
+class LoadRejected(RuntimeError):
+    """A strict load met input it cannot stage; the target table is unchanged."""
+
+
+def _strict_append(warehouse: Warehouse, rows: DataFrame, name: str) -> None:
+    try:
+        warehouse.append(rows, name)
+    except Exception as err:  # Spark wraps the raised error in its own exception types
+        if "USER_RAISED_EXCEPTION" in str(err) or "abandoned" in str(err):
+            raise LoadRejected(f"{name}: load abandoned, table unchanged") from err
+        raise
+
+
+def load_log_lines_strict(warehouse: Warehouse, lines: DataFrame, mapping: DataFrame) -> None:
+    """Stage every record of the raw log lines through the path mapping, or
+    nothing: any line that is not JSON objects or holds a value that cannot be
+    staged abandons the load (`LoadRejected`) and staging_events is unchanged.
+    The mapping is validated before any line is read."""
+    columns = raw_json.path_mapping(mapping, schemas.STAGING_EVENTS)
+    _strict_append(warehouse, raw_json.strict_log_records(lines, columns), "staging_events")
+
+
+def load_song_docs_strict(warehouse: Warehouse, docs: DataFrame) -> None:
+    """Stage every song file by key name, or nothing (`LoadRejected`)."""
+    _strict_append(warehouse, raw_json.strict_song_rows(docs), "staging_songs")
+
+
+def stage_log_lines(
+    warehouse: Warehouse, lines: DataFrame, mapping: DataFrame, quarantine: str
+) -> None:
+    """Stage the records of valid log lines and write the other lines, with
+    their reason, to the `quarantine` table. Lines are parsed once: the parsed
+    result is persisted (recomputed from its source if an executor is lost)
+    and both writes read it."""
+    columns = raw_json.path_mapping(mapping, schemas.STAGING_EVENTS)
+    parsed = raw_json.parse_text(lines, "line", columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = raw_json.explode_valid(parsed, ["file_path", "line_no"], columns)
+        warehouse.append(valid, "staging_events")
+        rejected = parsed.where(F.col("_reason").isNotNull()).select(
+            "file_path", "line_no", F.col("_reason").alias("reason"), "line"
+        )
+        warehouse.append(rejected, quarantine)
+    finally:
+        parsed.unpersist()
+
+
+def stage_song_docs(warehouse: Warehouse, docs: DataFrame, quarantine: str) -> None:
+    """Stage the rows of valid song files; write rejected files to `quarantine`."""
+    parsed = raw_json.parse_text(docs, "body", raw_json.SONG_COLUMNS).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        valid = raw_json.explode_valid(parsed, ["file_path"], raw_json.SONG_COLUMNS)
+        warehouse.append(valid, "staging_songs")
+        rejected = parsed.where(F.col("_reason").isNotNull()).select(
+            "file_path", F.col("_reason").alias("reason"), "body"
+        )
+        warehouse.append(rejected, quarantine)
+    finally:
+        parsed.unpersist()

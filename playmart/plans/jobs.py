@@ -10,10 +10,13 @@ work root and return a DataFrame over what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.operators import reports, star
+from playmart import schemas
+from playmart.operators import activity, approx, listeners, quality, reports, star
 from playmart.plans import etl
 from playmart.plans.warehouse import Warehouse
+from playmart.sources import raw_json
 from playmart.sources.staging import stage_events, stage_songs
 from playmart.sources.tables import read_table
 
@@ -147,3 +150,256 @@ def reset_and_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.load_and_transform(warehouse, events, songs)
     etl.reset(warehouse)
     return etl.load_and_transform(warehouse, events, songs)
+
+
+# Raw JSON loads ---------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "log_lines")
+
+
+def _mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "event_paths")
+
+
+def _log_columns(spark: SparkSession, data_dir: str):
+    return raw_json.path_mapping(_mapping(spark, data_dir), schemas.STAGING_EVENTS)
+
+
+def event_path_mapping_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_json.mapping_report(_mapping(spark, data_dir), schemas.STAGING_EVENTS)
+
+
+def load_events_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the raw log lines; returns staging_events afterwards.
+
+    Any bad line abandons the whole load, leaving the table as it was (here:
+    empty, after a reset)."""
+    warehouse = Warehouse.fresh(spark, "load_events")
+    warehouse.reset()
+    try:
+        etl.load_log_lines_strict(warehouse, _lines(spark, data_dir), _mapping(spark, data_dir))
+    except etl.LoadRejected:
+        pass
+    return warehouse.table("staging_events")
+
+
+def load_songs_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict load of the raw song files; returns staging_songs afterwards."""
+    warehouse = Warehouse.fresh(spark, "load_songs")
+    warehouse.reset()
+    try:
+        etl.load_song_docs_strict(warehouse, read_table(spark, data_dir, "song_docs"))
+    except etl.LoadRejected:
+        pass
+    return warehouse.table("staging_songs")
+
+
+def _quarantined_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    warehouse = Warehouse.fresh(spark, label)
+    warehouse.reset()
+    warehouse.add_side_table("quarantine_log_lines", schemas.QUARANTINE_LOG_LINES)
+    warehouse.add_side_table("quarantine_song_docs", schemas.QUARANTINE_SONG_DOCS)
+    return warehouse
+
+
+def stage_valid_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stages valid lines and quarantines the rest; returns the staged records
+    with the file, line and position they came from."""
+    warehouse = _quarantined_warehouse(spark, data_dir, "valid_lines")
+    lines, mapping = _lines(spark, data_dir), _mapping(spark, data_dir)
+    etl.stage_log_lines(warehouse, lines, mapping, "quarantine_log_lines")
+    return raw_json.valid_log_records(lines, _log_columns(spark, data_dir))
+
+
+def quarantine_bad_log_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = _quarantined_warehouse(spark, data_dir, "bad_lines")
+    etl.stage_log_lines(
+        warehouse, _lines(spark, data_dir), _mapping(spark, data_dir), "quarantine_log_lines"
+    )
+    return warehouse.table("quarantine_log_lines")
+
+
+def quarantine_bad_song_docs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse = _quarantined_warehouse(spark, data_dir, "bad_docs")
+    etl.stage_song_docs(warehouse, read_table(spark, data_dir, "song_docs"), "quarantine_song_docs")
+    return warehouse.table("quarantine_song_docs")
+
+
+LOG_PREFIX = "log_data/"
+
+
+def load_nested_prefix_job(spark: SparkSession, data_dir: str, prefix: str = LOG_PREFIX) -> DataFrame:
+    """Per file under `prefix` (any depth): lines, staged records, rejected lines."""
+    lines = _lines(spark, data_dir).where(F.col("file_path").startswith(prefix))
+    return raw_json.lines_by_file(lines, _log_columns(spark, data_dir))
+
+
+def load_type_coercion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_json.coercion_profile(_lines(spark, data_dir), _log_columns(spark, data_dir))
+
+
+def etl_from_raw_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full load from raw text: check the mapping, stage valid lines and song
+    files, quarantine the rest, build the star; audit all nine tables."""
+    warehouse = _quarantined_warehouse(spark, data_dir, "raw_etl")
+    lines, mapping = _lines(spark, data_dir), _mapping(spark, data_dir)
+    etl.stage_log_lines(warehouse, lines, mapping, "quarantine_log_lines")
+    etl.stage_song_docs(warehouse, read_table(spark, data_dir, "song_docs"), "quarantine_song_docs")
+    etl.build_star(warehouse)
+    quarantines = [
+        warehouse.table(name).agg(F.count(F.lit(1)).alias("count")).select(
+            F.lit(name).alias("source"), "count"
+        )
+        for name in ("quarantine_log_lines", "quarantine_song_docs")
+    ]
+    audit = reports.record_counts(warehouse.stored())
+    return audit.unionByName(quarantines[0]).unionByName(quarantines[1])
+
+
+# Data quality -------------------------------------------------------------------
+
+
+def songplay_key_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.songplay_key_collisions(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def unmatched_plays_by_song_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmatched_plays_by_song(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def song_match_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.song_match_fanout(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def artist_location_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_location_conflicts(read_table(spark, data_dir, "song_catalog"))
+
+
+def artist_names_shared_by_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.artist_names_shared_by_ids(read_table(spark, data_dir, "song_catalog"))
+
+
+def duplicate_log_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_log_records(read_table(spark, data_dir, "listen_events"))
+
+
+def late_log_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_log_records(read_table(spark, data_dir, "listen_events"))
+
+
+def catalog_duplicate_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.catalog_duplicate_songs(read_table(spark, data_dir, "song_catalog"))
+
+
+def log_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(read_table(spark, data_dir, "listen_events"))
+
+
+def session_continuity_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.session_continuity(read_table(spark, data_dir, "listen_events"))
+
+
+def _built_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return star.build_star(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+
+
+def star_referential_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _loaded_warehouse(spark, data_dir, "referential").stored()
+    return quality.star_referential_check(
+        t["fct_songplays"], t["dim_users"], t["dim_songs"], t["dim_artists"], t["dim_time"]
+    )
+
+
+def dimension_key_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built_star(spark, data_dir)
+    return quality.dimension_key_duplicates(t["dim_users"], t["dim_songs"], t["dim_artists"])
+
+
+# Listening activity -----------------------------------------------------------------
+
+
+def top_artists_per_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built_star(spark, data_dir)
+    return activity.top_artists_per_level(t["fct_songplays"], t["dim_artists"])
+
+
+def top_songs_by_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_songs_by_level(_built_star(spark, data_dir)["fct_songplays"])
+
+
+def paid_vs_free_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.paid_vs_free_profiles(staged_events(spark, data_dir))
+
+
+def daily_active_users_by_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_active_users_by_level(staged_events(spark, data_dir))
+
+
+def hourly_weekday_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built_star(spark, data_dir)
+    return activity.hourly_weekday_plays(t["fct_songplays"], t["dim_time"])
+
+
+def listening_seconds_by_week_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listening_seconds_by_week_level(staged_events(spark, data_dir))
+
+
+def plays_by_region_and_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.plays_by_region_and_level(staged_events(spark, data_dir))
+
+
+def weekly_new_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_new_registrations(staged_events(spark, data_dir))
+
+
+def page_mix_by_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.page_mix_by_level(staged_events(spark, data_dir))
+
+
+def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_summary(staged_events(spark, data_dir))
+
+
+def user_listening_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_listening_summary(staged_events(spark, data_dir))
+
+
+def cancelled_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.cancelled_listeners(staged_events(spark, data_dir))
+
+
+# Estimates ------------------------------------------------------------------------
+
+
+def approx_weekly_distinct_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _built_star(spark, data_dir)
+    return approx.approx_weekly_distinct_users(t["fct_songplays"], t["dim_time"])
+
+
+def approx_top_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_artists(staged_events(spark, data_dir))
+
+
+def approx_session_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.session_length_quantiles(staged_events(spark, data_dir))
+
+
+# Listener sequences -----------------------------------------------------------------
+
+
+def level_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listeners.level_transitions(staged_events(spark, data_dir))
+
+
+def paid_conversions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listeners.paid_conversions(staged_events(spark, data_dir))
+
+
+def scd2_user_level_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listeners.level_history(staged_events(spark, data_dir))
+
+
+def sessionize_by_inactivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listeners.sessionize(staged_events(spark, data_dir))

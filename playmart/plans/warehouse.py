@@ -40,6 +40,8 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.tables = dict(tables or schemas.WAREHOUSE_TABLES)
+        # Side tables (quarantines, load records) that are not part of the audit.
+        self.side_tables: dict[str, StructType] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, database: str, location: str) -> "Warehouse":
@@ -73,13 +75,24 @@ class Warehouse:
         self.drop_tables()
         self.create_tables()
 
+    def add_side_table(self, name: str, schema: StructType) -> None:
+        """Create a side table if it does not exist yet (kept across resets)."""
+        self.side_tables[name] = schema
+        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self.spark.catalog.createTable(
+                f"{self.database}.{name}", source="parquet", schema=schema
+            )
+
+    def _schema(self, name: str) -> StructType:
+        return self.tables[name] if name in self.tables else self.side_tables[name]
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to a table; columns are matched by name.
 
         A failing job publishes no file, so the table keeps its previous
         content when the rows cannot be computed (for instance a bad value).
         """
-        columns = [f.name for f in self.tables[name].fields]
+        columns = [f.name for f in self._schema(name).fields]
         df.select(*columns).write.insertInto(self.qualified(name), overwrite=False)
 
     def table(self, name: str) -> DataFrame:
@@ -93,7 +106,7 @@ class Warehouse:
         the table's current row count."""
         rows = []
         for name in self.tables:
-            columns = self.spark.catalog.listColumns(name, self.database)
+            columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
             for ordinal, column in enumerate(columns, start=1):
                 rows.append((name, ordinal, column.name, column.dataType.upper()))
         layout = self.spark.createDataFrame(

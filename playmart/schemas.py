@@ -6,10 +6,51 @@ documentation for data-quality reports, not constraints.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+import re
+
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+_SIMPLE_TYPES: dict[str, DataType] = {
+    "STRING": StringType(),
+    "INT": IntegerType(),
+    "BIGINT": LongType(),
+    "SMALLINT": ShortType(),
+    "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+_DECIMAL = re.compile(r"^DECIMAL\((\d+),(\d+)\)$")
+
+
+def struct(ddl: str) -> StructType:
+    """A StructType from 'name TYPE, ...' (the flat types used here); every
+    column nullable. Works without a Spark session."""
+    fields = []
+    for part in ddl.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        type_name = type_name.strip().upper()
+        m = _DECIMAL.match(type_name)
+        dtype = DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE_TYPES[type_name]
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
+
 
 # Staging table of log records, in the column order the path mapping fills.
-STAGING_EVENTS = StructType.fromDDL(
+STAGING_EVENTS = struct(
     "artist STRING, auth STRING, firstName STRING, gender STRING, itemInSession INT, "
     "lastName STRING, length DECIMAL(10,5), level STRING, location STRING, method STRING, "
     "page STRING, registration BIGINT, sessionId INT, song STRING, status INT, ts BIGINT, "
@@ -17,40 +58,40 @@ STAGING_EVENTS = StructType.fromDDL(
 )
 
 # Staging table of song metadata records.
-STAGING_SONGS = StructType.fromDDL(
+STAGING_SONGS = struct(
     "num_songs INT, artist_id STRING, artist_location STRING, artist_latitude STRING, "
     "artist_longitude STRING, artist_name STRING, song_id STRING, title STRING, "
     "duration DECIMAL(18,0), year SMALLINT"
 )
 
-FCT_SONGPLAYS = StructType.fromDDL(
+FCT_SONGPLAYS = struct(
     "songplay_id STRING, start_time TIMESTAMP_NTZ, user_id INT, level STRING, song_id STRING, "
     "artist_id STRING, session_id INT, location STRING, user_agent STRING"
 )
 
-DIM_USERS = StructType.fromDDL(
+DIM_USERS = struct(
     "user_id INT, first_name STRING, last_name STRING, gender STRING, level STRING"
 )
 
-DIM_SONGS = StructType.fromDDL(
+DIM_SONGS = struct(
     "song_id STRING, title STRING, artist_id STRING, year INT, duration DECIMAL(18,0)"
 )
 
-DIM_ARTISTS = StructType.fromDDL(
+DIM_ARTISTS = struct(
     "artist_id STRING, artist_name STRING, artist_location STRING, artist_latitude STRING, "
     "artist_longitude STRING"
 )
 
-DIM_TIME = StructType.fromDDL(
+DIM_TIME = struct(
     "start_time TIMESTAMP_NTZ, hour SMALLINT, day SMALLINT, week SMALLINT, month SMALLINT, "
     "year SMALLINT, weekday SMALLINT"
 )
 
 # Rejected raw input, kept for inspection instead of failing a load.
-QUARANTINE_LOG_LINES = StructType.fromDDL(
+QUARANTINE_LOG_LINES = struct(
     "file_path STRING, line_no BIGINT, reason STRING, line STRING"
 )
-QUARANTINE_SONG_DOCS = StructType.fromDDL("file_path STRING, reason STRING, body STRING")
+QUARANTINE_SONG_DOCS = struct("file_path STRING, reason STRING, body STRING")
 
 # The seven warehouse tables in the order they are created and audited.
 WAREHOUSE_TABLES: dict[str, StructType] = {
