@@ -25,7 +25,7 @@ def songplay_key_collisions(events: DataFrame, songs: DataFrame) -> DataFrame:
     and user 12 in session 3 at one time share a key. fact_rows counts the fact
     rows carrying the key (fan-out included).
     """
-    fact = build_songplays(events, songs, keep_ts=True).where(F.col("songplay_id").isNotNull())
+    fact = build_songplays(events, songs, extra=("ts",)).where(F.col("songplay_id").isNotNull())
     return (
         fact.groupBy("songplay_id")
         .agg(

@@ -12,6 +12,8 @@ action. Their rows follow the warehouse's definitions exactly:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +23,21 @@ from playmart.functions.time import calendar_parts, epoch_ms_to_start_time
 PLAY_PAGE = "NextSong"
 
 
-def build_songplays(events: DataFrame, songs: DataFrame, keep_ts: bool = False) -> DataFrame:
+def build_songplays(
+    events: DataFrame, songs: DataFrame, extra: Sequence[str] = ()
+) -> DataFrame:
     """Song-play fact from staged log records and staged songs.
 
     The song lookup is an exact left equi-join on (artist name, title): case,
     blanks and accent forms matter and a NULL side never matches. A popular
     song is a hot join key; the join is a plain equi-join so that adaptive
     execution can split skewed partitions or broadcast the catalog when its
-    measured size is small. `keep_ts` adds the record's raw ts for audits.
+    measured size is small. `extra` carries more record columns (such as the
+    raw ts or the delivery file) through for audits and per-file counts.
     """
+    wanted = ["artist", "song", "userId", "sessionId", "ts", "level", "location", "userAgent"]
     plays = events.where(F.col("page") == F.lit(PLAY_PAGE)).select(
-        "artist", "song", "userId", "sessionId", "ts", "level", "location", "userAgent"
+        *wanted, *[c for c in extra if c not in wanted]
     )
     catalog = songs.select("artist_name", "title", "song_id", "artist_id")
     joined = plays.join(
@@ -49,7 +55,7 @@ def build_songplays(events: DataFrame, songs: DataFrame, keep_ts: bool = False)
         F.col("sessionId").alias("session_id"),
         F.col("location"),
         F.col("userAgent").alias("user_agent"),
-        *([F.col("ts")] if keep_ts else []),
+        *[F.col(c) for c in extra],
     )
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.operators import activity, approx, listeners, quality, reports, star
-from playmart.plans import etl
+from playmart.plans import etl, maintenance
 from playmart.plans.warehouse import Warehouse
+from playmart.session import new_work_dir
 from playmart.sources import raw_json
 from playmart.sources.staging import stage_events, stage_songs
 from playmart.sources.tables import read_table
@@ -403,3 +404,102 @@ def scd2_user_level_history_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sessionize_by_inactivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.sessionize(staged_events(spark, data_dir))
+
+
+# Table maintenance ------------------------------------------------------------------
+
+
+def upsert_dim_users_latest_level_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the log month by month, newest month first (late files arrive
+    after newer ones), then re-merges the oldest month: the table keeps each
+    listener's latest attributes whatever the order."""
+    warehouse = Warehouse.fresh(spark, "latest_users")
+    table = maintenance.VersionedTable(
+        spark, warehouse.database, "dim_users_latest", maintenance.USER_STATE,
+        new_work_dir(spark, "latest_users_versions"),
+    )
+    records = read_table(spark, data_dir, "listen_events")
+    months = maintenance.monthly_batches(records)
+    month_of = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
+    for month in list(reversed(months)) + months[:1]:
+        maintenance.upsert_latest_users(table, stage_events(records.where(month_of == month)))
+    return table.read().select(*listeners.USER_STATE_COLUMNS)
+
+
+def merge_song_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the song catalog in two batches (by delivery folder), then the
+    first batch again; one row per song id."""
+    warehouse = Warehouse.fresh(spark, "songs_merge")
+    table = maintenance.VersionedTable(
+        spark, warehouse.database, "songs", maintenance.SONG_STATE,
+        new_work_dir(spark, "songs_versions"),
+    )
+    catalog = read_table(spark, data_dir, "song_catalog")
+    first_half = F.regexp_extract("source_file", r"^song_data/(.)/", 1) < "I"
+    for batch in (catalog.where(first_half), catalog.where(~first_half | first_half.isNull()),
+                  catalog.where(first_half)):
+        table.replace(maintenance.merge_songs(table.read(), batch))
+    return table.read()
+
+
+def restart_after_failed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A load stopped after three table writes, restarted and stopped again
+    inside a write, then restarted to the end; audits the stored tables."""
+    warehouse = Warehouse.fresh(spark, "restart")
+    warehouse.reset()
+    events, songs = _sources(spark, data_dir)
+    load = maintenance.RestartableLoad(warehouse, "load1", new_work_dir(spark, "restart_versions"))
+    steps = maintenance.load_steps(events, songs)
+    try:
+        load.run(steps, stop_after=3)
+    except InterruptedError:
+        pass
+    # The next attempt fails while writing its first missing table.
+    broken = [
+        (name, (lambda w, b=build: b(w).withColumn(
+            "songplay_id", F.raise_error(F.lit("stopped during the write"))))
+         if name == "fct_songplays" else build)
+        for name, build in steps
+    ]
+    try:
+        load.run(broken)
+    except Exception:
+        pass
+    load.run(steps)
+    return reports.record_counts(warehouse.stored())
+
+
+def incremental_daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the log files month by month in reverse order, then reloads the
+    first month (skipped); returns the record of loaded files."""
+    warehouse = Warehouse.fresh(spark, "incremental")
+    warehouse.reset()
+    songs = staged_songs(spark, data_dir)
+    warehouse.append(songs, "staging_songs")
+    records = read_table(spark, data_dir, "listen_events")
+    months = maintenance.monthly_batches(records)
+    month_of = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
+    for month in list(reversed(months)) + months[-1:]:
+        maintenance.load_new_files(
+            warehouse, records.where(month_of == month), warehouse.table("staging_songs")
+        )
+    return warehouse.table("loaded_files")
+
+
+def replace_fact_day_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the fact partitioned by play date, then rebuilds the first and
+    the last play date in place; returns the whole stored table."""
+    warehouse = Warehouse.fresh(spark, "fact_by_day")
+    table = maintenance.create_fact_by_day(spark, warehouse.database)
+    fact = star.build_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    maintenance.with_play_date(fact).write.insertInto(table)
+    bounds = maintenance.with_play_date(fact).agg(
+        F.min("play_date").alias("first"), F.max("play_date").alias("last")
+    ).first()
+    for day in (bounds["first"], bounds["last"], bounds["first"]):
+        if day is not None:
+            maintenance.replace_fact_day(spark, table, fact, day.isoformat())
+    return spark.table(table).select(
+        "play_date", "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
+        "session_id", "location", "user_agent",
+    )

@@ -9,6 +9,8 @@ commit protocol publishes no file of a failed job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -40,7 +42,9 @@ def coerce_to_schema(
     return out
 
 
-def _strict(df: DataFrame, target: StructType, what: str, overrides=None) -> DataFrame:
+def _strict(
+    df: DataFrame, target: StructType, what: str, overrides=None, keep: Sequence[str] = ()
+) -> DataFrame:
     # Each column guards its own value, so the check rides along the projection
     # in one pass and survives column pruning: a job stops on the first bad
     # value it reads, and a table write reads every column.
@@ -48,18 +52,19 @@ def _strict(df: DataFrame, target: StructType, what: str, overrides=None) -> Dat
         fail_if(c.bad, c.value, f"{what}.{name}: a value cannot take its staging type").alias(name)
         for name, c in coerce_to_schema(df, target, overrides)
     ]
-    return df.select(*guarded)
+    return df.select(*guarded, *[F.col(c) for c in keep])
 
 
-def stage_events(records: DataFrame) -> DataFrame:
+def stage_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed log records -> rows of the staging_events table.
 
     One row per record (repeats stay); extra columns such as source_file are
     dropped. userId text becomes its integer ('' is NULL), registration the
     integer of its whole-number float, length its shortest decimal text
     truncated to 5 decimals. Fails the job on any value that does not fit.
+    `keep` passes source columns (such as source_file) through unchanged.
     """
-    return _strict(records, schemas.STAGING_EVENTS, "staging_events")
+    return _strict(records, schemas.STAGING_EVENTS, "staging_events", keep=keep)
 
 
 def stage_songs(records: DataFrame) -> DataFrame:
