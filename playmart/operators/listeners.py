@@ -192,7 +192,10 @@ DEFAULT_GAP_MS = 1_800_000
 
 
 def sessionize(
-    events: DataFrame, gap_ms: int = DEFAULT_GAP_MS, chunk_ms: int = DEFAULT_CHUNK_MS
+    events: DataFrame,
+    gap_ms: int = DEFAULT_GAP_MS,
+    chunk_ms: int = DEFAULT_CHUNK_MS,
+    session_ids: bool = False,
 ) -> DataFrame:
     """Sessions rebuilt from event times: a record more than `gap_ms` after the
     listener's previous record starts a new session; equal times never split.
@@ -200,7 +203,9 @@ def sessionize(
     Records are first cut into partial sessions inside each (listener, chunk);
     the partials, a few per chunk, are then chained per listener, and a
     partial continues the previous one unless the gap between them exceeds
-    `gap_ms`.
+    `gap_ms`. With `session_ids` the logged session ids of each session are
+    returned as a sorted array (`log_session_ids`) instead of their count, so
+    sessions built separately can be merged exactly.
     """
     recs = known_listeners(events).select(
         "userId", "ts", "sessionId", "page", int_div("ts", chunk_ms).alias("_chunk")
@@ -236,11 +241,20 @@ def sessionize(
     # partial first, then mapped to sessions through the small partial table.
     logged = cut.select("userId", "_chunk", "_part", "sessionId").distinct()
     mapping = numbered.select("userId", "_chunk", "_part", "_session")
-    log_sessions = (
-        logged.join(mapping, ["userId", "_chunk", "_part"], "inner")
-        .groupBy("userId", "_session")
-        .agg(F.count_distinct("sessionId").alias("log_sessions"))
+    per_session = logged.join(mapping, ["userId", "_chunk", "_part"], "inner").groupBy(
+        "userId", "_session"
     )
+    if session_ids:
+        ids = per_session.agg(F.sort_array(F.collect_set("sessionId")).alias("log_session_ids"))
+        return sessions.join(ids, ["userId", "_session"], "left").select(
+            F.col("userId").alias("user_id"),
+            "session_start_ts",
+            "session_end_ts",
+            "records",
+            "plays",
+            F.coalesce("log_session_ids", F.array().cast("array<int>")).alias("log_session_ids"),
+        )
+    log_sessions = per_session.agg(F.count_distinct("sessionId").alias("log_sessions"))
     return sessions.join(log_sessions, ["userId", "_session"], "left").select(
         F.col("userId").alias("user_id"),
         "session_start_ts",
@@ -249,3 +263,39 @@ def sessionize(
         "plays",
         F.coalesce("log_sessions", F.lit(0)).cast("bigint").alias("log_sessions"),
     )
+
+
+def merge_sessions(
+    current: DataFrame, new_sessions: DataFrame, gap_ms: int = DEFAULT_GAP_MS
+) -> DataFrame:
+    """Merge newly built sessions into stored ones (both with log_session_ids).
+
+    Only listeners present in `new_sessions` are re-chained: their stored and
+    new sessions are ordered by start, and a session joins the previous one
+    unless it starts more than `gap_ms` after the latest end so far. Ordering
+    is over sessions, which the time span bounds, not over records.
+    """
+    columns = ["user_id", "session_start_ts", "session_end_ts", "records", "plays", "log_session_ids"]
+    touched = new_sessions.select("user_id").distinct()
+    untouched = current.select(*columns).join(touched, "user_id", "left_anti")
+    parts = current.select(*columns).join(touched, "user_id", "left_semi").unionByName(
+        new_sessions.select(*columns)
+    )
+    chain = Window.partitionBy("user_id").orderBy("session_start_ts", "session_end_ts")
+    latest_end = F.max("session_end_ts").over(chain.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(
+        latest_end.isNull() | (F.col("session_start_ts") - latest_end > gap_ms), 1
+    ).otherwise(0)
+    numbered = parts.withColumn("_new", starts).withColumn(
+        "_session", F.sum("_new").over(chain.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    merged = numbered.groupBy("user_id", "_session").agg(
+        F.min("session_start_ts").alias("session_start_ts"),
+        F.max("session_end_ts").alias("session_end_ts"),
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("log_session_ids")))).alias(
+            "log_session_ids"
+        ),
+    )
+    return untouched.unionByName(merged.select(*columns))
