@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators import activity, approx, listeners, quality, reports, star
+from playmart.operators import activity, approx, clusters, listeners, quality, reports, star
 from playmart.plans import etl, maintenance
 from playmart.plans.warehouse import Warehouse
 from playmart.session import new_work_dir
@@ -503,3 +503,10 @@ def replace_fact_day_partition_job(spark: SparkSession, data_dir: str) -> DataFr
         "play_date", "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
         "session_id", "location", "user_agent",
     )
+
+
+# Artist identity --------------------------------------------------------------------
+
+
+def artist_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.artist_identity_clusters(read_table(spark, data_dir, "song_catalog"))
