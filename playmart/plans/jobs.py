@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators import activity, approx, clusters, listeners, quality, reports, star
+from playmart.operators import (
+    activity,
+    approx,
+    clusters,
+    listeners,
+    propensity,
+    quality,
+    reports,
+    star,
+)
 from playmart.plans import etl, maintenance
 from playmart.plans.warehouse import Warehouse
 from playmart.session import new_work_dir
@@ -510,3 +519,18 @@ def replace_fact_day_partition_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def artist_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.artist_identity_clusters(read_table(spark, data_dir, "song_catalog"))
+
+
+# Listener models ------------------------------------------------------------------------
+
+
+def paid_conversion_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.conversion_scores(staged_events(spark, data_dir))
+
+
+def listener_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.listener_segments(staged_events(spark, data_dir))
+
+
+def genre_conversion_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.style_conversion_drivers(staged_events(spark, data_dir))
