@@ -36,3 +36,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or new_work_dir(spark, "checkpoints")
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+# Settings for large runs. Adaptive execution measures every shuffle: it
+# broadcasts a join side only when its measured size is under the threshold,
+# splits a skewed partition (one hot song or listener) into several tasks on
+# the skewed side, and merges small shuffle partitions.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def apply_scale_settings(spark: SparkSession) -> None:
+    """Set SCALE_SETTINGS on the session (callers opt in by calling this)."""
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
