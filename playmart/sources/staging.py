@@ -13,33 +13,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
 from playmart import schemas
 from playmart.functions.numbers import double_to_plain_text, fail_if
-from playmart.sources.coerce import Coerced, coerce_column
+from playmart.sources.coerce import to_decimal, to_integer, wide_number
 
 
 def coerce_to_schema(
     df: DataFrame,
     target: StructType,
     text_overrides: dict[str, Column] | None = None,
-) -> list[tuple[str, Coerced]]:
-    """Coerced value and bad-value flag for every field of `target`.
-    Missing source columns load as NULL."""
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Coerced value (named as the target column) and bad-value flag
+    (`<column>__bad`) for every field of `target`, plus the `keep` columns.
+
+    Runs as two projections: the first parses every numeric value once into a
+    wide decimal, the second narrows it and flags bad values. Keeping the
+    parse in its own projection stops it from being repeated inside every
+    check, which keeps the generated code small. Missing source columns load
+    as NULL.
+    """
     text_overrides = text_overrides or {}
     present = {f.name: f.dataType for f in df.schema.fields}
-    out: list[tuple[str, Coerced]] = []
+    first: list[Column] = [F.col(c) for c in keep]
+    second: list[Column] = [F.col(c) for c in keep]
     for field in target.fields:
-        if field.name in text_overrides:
-            out.append((field.name, Coerced(text_overrides[field.name], F.lit(False))))
-        elif field.name not in present:
-            out.append((field.name, Coerced(F.lit(None).cast(field.dataType), F.lit(False))))
+        name = field.name
+        if name in text_overrides:
+            first.append(text_overrides[name].alias(f"{name}__raw"))
+            second += [F.col(f"{name}__raw").alias(name), F.lit(False).alias(f"{name}__bad")]
+        elif name not in present:
+            second += [F.lit(None).cast(field.dataType).alias(name), F.lit(False).alias(f"{name}__bad")]
+        elif isinstance(field.dataType, StringType):
+            first.append(F.col(name).cast("string").alias(f"{name}__raw"))
+            second += [F.col(f"{name}__raw").alias(name), F.lit(False).alias(f"{name}__bad")]
         else:
-            out.append(
-                (field.name, coerce_column(F.col(field.name), present[field.name], field.dataType))
+            number, parse_bad = wide_number(F.col(name), present[name])
+            first += [number.alias(f"{name}__number"), parse_bad.alias(f"{name}__parse_bad")]
+            num = F.col(f"{name}__number")
+            narrowed = (
+                to_decimal(num, field.dataType)
+                if isinstance(field.dataType, DecimalType)
+                else to_integer(num, field.dataType)
             )
-    return out
+            second += [
+                narrowed.value.alias(name),
+                (F.col(f"{name}__parse_bad") | narrowed.bad).alias(f"{name}__bad"),
+            ]
+    return df.select(*first).select(*second)
 
 
 def _strict(
@@ -48,11 +71,14 @@ def _strict(
     # Each column guards its own value, so the check rides along the projection
     # in one pass and survives column pruning: a job stops on the first bad
     # value it reads, and a table write reads every column.
+    coerced = coerce_to_schema(df, target, overrides, keep)
     guarded = [
-        fail_if(c.bad, c.value, f"{what}.{name}: a value cannot take its staging type").alias(name)
-        for name, c in coerce_to_schema(df, target, overrides)
+        fail_if(
+            F.col(f"{f.name}__bad"), F.col(f.name), f"{what}.{f.name}: a value cannot take its staging type"
+        ).alias(f.name)
+        for f in target.fields
     ]
-    return df.select(*guarded, *[F.col(c) for c in keep])
+    return coerced.select(*guarded, *[F.col(c) for c in keep])
 
 
 def stage_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -85,6 +111,6 @@ def stage_with_flag(df: DataFrame, target: StructType, overrides=None) -> DataFr
     """Coerced columns plus a `_bad` flag, for loads that quarantine instead of failing."""
     coerced = coerce_to_schema(df, target, overrides)
     any_bad = F.lit(False)
-    for _, c in coerced:
-        any_bad = any_bad | c.bad
-    return df.select(*[c.value.alias(name) for name, c in coerced], any_bad.alias("_bad"))
+    for f in target.fields:
+        any_bad = any_bad | F.col(f"{f.name}__bad")
+    return coerced.select(*[f.name for f in target.fields], any_bad.alias("_bad"))
