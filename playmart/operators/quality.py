@@ -262,3 +262,38 @@ def dimension_key_duplicates(users: DataFrame, songs: DataFrame, artists: DataFr
             .select(F.lit(name).alias("dimension"), "key_value", "rows")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def hot_join_keys(events: DataFrame, songs: DataFrame, k: int = 50) -> DataFrame:
+    """The k most played (artist, song) keys of the song lookup, with their
+    share of all plays and the song records each matches: the keys that make
+    the fact join skewed and the fan-out they cause.
+
+    Plays are counted per key map-side, so the hottest key costs one partial
+    row per task; the total is a scalar subquery.
+    """
+    plays = events.where(F.col("page") == PLAY_PAGE)
+    total = plays.agg(F.count(F.lit(1))).scalar()
+    per_key = plays.groupBy("artist", "song").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("userId").alias("users")
+    )
+    matches = songs.groupBy(F.col("artist_name").alias("artist"), F.col("title").alias("song")).agg(
+        F.count(F.lit(1)).alias("catalog_rows")
+    )
+    return (
+        per_key.join(matches, ["artist", "song"], "left")
+        .select(
+            "artist",
+            "song",
+            "plays",
+            "users",
+            (F.col("plays") / F.lit(total)).alias("play_share"),
+            F.coalesce("catalog_rows", F.lit(0)).cast("bigint").alias("catalog_rows"),
+        )
+        .orderBy(
+            F.col("plays").desc(),
+            F.col("artist").asc_nulls_last(),
+            F.col("song").asc_nulls_last(),
+        )
+        .limit(k)
+    )

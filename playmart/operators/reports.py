@@ -95,3 +95,32 @@ def combine_reports(named: Mapping[str, DataFrame]) -> DataFrame:
         for name, df in named.items()
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def weekly_plays_per_year(songplays: DataFrame, time: DataFrame) -> DataFrame:
+    """Weekly engagement with the ISO week-year kept apart: the same counts as
+    `weekly_plays`, grouped by (ISO year, week, level), so week 1 of two years
+    never merges."""
+    weeks = time.select("start_time", "week")
+    base = songplays.select("start_time", "level", "songplay_id", "user_id").join(
+        weeks, "start_time", "left"
+    )
+    grouped = base.groupBy(
+        F.extract(F.lit("YEAROFWEEK"), F.col("start_time")).cast("int").alias("iso_year"),
+        "week",
+        "level",
+    ).agg(
+        F.count("songplay_id").alias("count_songplays"),
+        F.count_distinct("user_id").alias("count_users"),
+    )
+    ratio = F.when(
+        F.col("count_users") > 0,
+        (F.col("count_songplays").cast("decimal(20,0)") / F.col("count_users")).cast("bigint"),
+    )
+    return grouped.select(
+        "iso_year", "week", "level", "count_songplays", "count_users", ratio.alias("songplay_per_user")
+    ).orderBy(
+        F.col("iso_year").desc_nulls_first(),
+        F.col("week").desc_nulls_first(),
+        F.col("level").asc_nulls_last(),
+    )

@@ -534,3 +534,15 @@ def listener_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_conversion_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.style_conversion_drivers(staged_events(spark, data_dir))
+
+
+# Companion reports ----------------------------------------------------------------------
+
+
+def weekly_plays_by_level_per_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    return reports.weekly_plays_per_year(star.build_songplays(events, songs), star.build_time(events))
+
+
+def hot_join_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.hot_join_keys(staged_events(spark, data_dir), staged_songs(spark, data_dir))
