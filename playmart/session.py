@@ -54,6 +54,12 @@ SCALE_SETTINGS = {
 }
 
 
+# Set when the session starts (a static setting): a session that runs many
+# jobs keeps their generated code instead of compiling it again. The typing
+# and checking projections of the loaders generate large classes.
+STARTUP_SETTINGS = {"spark.sql.codegen.cache.maxEntries": "2000"}
+
+
 def apply_scale_settings(spark: SparkSession) -> None:
     """Set SCALE_SETTINGS on the session (callers opt in by calling this)."""
     for key, value in SCALE_SETTINGS.items():
