@@ -3,6 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the library too, from wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
