@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import Words, mix, slices
@@ -162,6 +162,10 @@ def _compare(size: int, threshold: float):
     return compare
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.coalesce(F.md5(text), F.lit("")))
+
+
 def similar_texts(
     docs: DataFrame,
     *,
@@ -189,7 +193,7 @@ def similar_texts(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     depth = matched_depth(trees, threshold, recall)
-    text_key = F.coalesce(F.md5(F.col(text)), F.lit(""))
+    text_key = _digest(F.col(text))
     rows = docs.select(
         F.col(key).alias("key"), text_key.alias("text_key"), _prefixes_for(words, trees, depth)(F.col(text)).alias("nodes")
     ).checkpoint()
@@ -200,10 +204,14 @@ def similar_texts(
     )
 
     # Nodes in which different texts meet. Of nodes with the same texts, the first tree's is enough.
-    members = texts.select("text_key", "copies", "nodes", F.posexplode("nodes").alias("tree", "node"))
+    members = texts.select("text_key", F.posexplode("nodes").alias("tree", "node"))
     shared = (
-        members.groupBy("tree", "node")
-        .agg(F.count("*").alias("n"), *(F.bit_xor(F.xxhash64(F.lit(i), "text_key")).alias(f"x{i}") for i in (0, 1)))
+        members.groupBy("node")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("tree").alias("tree"),
+            *(F.bit_xor(F.xxhash64(F.lit(i), "text_key")).alias(f"x{i}") for i in (0, 1)),
+        )
         .where("n > 1")
         .groupBy("n", "x0", "x1")
         .agg(F.min(F.struct("tree", "node")).alias("first"))
@@ -211,12 +219,14 @@ def similar_texts(
     )
     blocks = F.ceil(F.col("n") / block).cast("int")
     placed = (
-        members.join(shared, ["tree", "node"])
+        members.select("text_key", "node")
+        .join(shared, "node")
         .withColumn("own", F.pmod(F.xxhash64("text_key"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("part", F.xxhash64("tree", "node", F.least("own", "other"), F.greatest("own", "other")))
+        .withColumn("part", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
         .withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
-        .select("text_key", "copies", "nodes", "tree", "side", "part")
+        .select("text_key", "tree", "side", "part")
+        .join(texts.select("text_key", "copies", "nodes"), "text_key")
         .checkpoint()
     )
     wanted = (
@@ -228,7 +238,7 @@ def similar_texts(
         placed.join(wanted, "text_key")
         .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(_compare(words, threshold), "text_key string, links bigint, leader string")
+        .mapInArrow(_compare(words, threshold), "text_key binary, links bigint, leader binary")
         .checkpoint()
     )
 
@@ -271,8 +281,7 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
         .agg(((F.count("*") > 1) & (F.max("n_links") > 0)).alias("repeated"))
         .checkpoint()
     )
-    digest = F.coalesce(F.md5(docs[text]), F.lit(""))
-    here = docs[key].eqNullSafe(kept["key"]) & (digest == kept["text_key"])
+    here = docs[key].eqNullSafe(kept["key"]) & (_digest(docs[text]) == kept["text_key"])
     once = docs.join(kept.where("not repeated"), here, "left_semi")
     if kept.where("repeated").isEmpty():
         return once
