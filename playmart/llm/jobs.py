@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, mixing, near_duplicates, quality, token_counts, token_files, warc
+from playmart.llm import (
+    decontamination, line_dedup, mixing, near_duplicates, quality, text_search, token_counts, token_files, warc,
+)
 from playmart.session import new_work_dir
 from playmart.sources.tables import read_table
 
@@ -62,6 +64,19 @@ def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unshared_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without passages that another document keeps."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
+    clean = line_dedup.remove_shared_passages(docs)
+    return clean.withColumn("chars_removed", F.col("chars_before") - F.length("text")).select("doc_id", "text", "chars_removed")
+
+
+def similar_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match best each hundredth document by its id."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return text_search.search(docs, docs.where("doc_id % 100 = 0"))
+
+
 def near_duplicate_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links."""
     return near_duplicates.similar_texts(read_table(spark, data_dir, "documents")).select(
@@ -115,7 +130,7 @@ def page_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_documents_as_tokens(docs: DataFrame, folder: str) -> DataFrame:
     """Write documents as token ids to `folder` and list them as read back from there."""
     token_files.write_token_files(
-        docs, tokenizer_path("word_bpe_49k.json"), folder, end_id=END_OF_DOCUMENT, cut_words=True
+        docs, tokenizer_path("word_bpe_49k.json"), folder, end_id=END_OF_DOCUMENT, by_word=True
     )
     return token_files.read_token_files(docs.sparkSession, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

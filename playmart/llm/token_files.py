@@ -33,30 +33,30 @@ from playmart.llm.text_arrays import slices
 MAGIC = b"TOKIDS01"
 INDEX = "_files"
 
-# Encoded pieces that a worker remembers before it starts anew.
+# New pieces that a worker remembers before it forgets those not met since as many before.
 REMEMBERED = 500_000
 
-# Where a tokenizer that drops white space and cuts words from punctuation is sure to cut:
-# at white space, and between a Latin letter and ASCII punctuation other than an apostrophe.
-PIECE = re.compile(
-    r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+"
-)
+# Pieces that a tokenizer which drops white space and cuts letters from punctuation encodes
+# alone as it does in a text: white space ends them, and so does ASCII punctuation (but an
+# apostrophe) after Latin letters.
+PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+")
 
 
 class Encoder:
     """Ids as the tokenizers library gives them, without added special tokens.
 
-    With `cut_words`, each different piece of text is encoded once and its ids
-    are remembered. That is right for tokenizers that drop white space and
-    never join letters with punctuation.
+    With `by_word`, each different PIECE is encoded once and its ids are
+    remembered. That is right for tokenizers that drop white space and never
+    join letters with punctuation.
     """
 
-    def __init__(self, definition: str, cut_words: bool):
+    def __init__(self, definition: str, by_word: bool):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cut_words = cut_words
+        self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -64,34 +64,44 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
-        if not self.cut_words:
+        if not self.by_word:
             return self._ids(texts)
-        pieces = [PIECE.findall(text) for text in texts]
+        found = [PIECE.findall(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._ids(new)))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+            self.known, self.earlier = {}, self.known
+        # Most look-ups are made among the few pieces of these texts, not among all known ones.
+        here = dict.fromkeys(set().union(*found))
+        new = []
+        for piece in here:
+            ids = self.known.get(piece) or self.earlier.get(piece)
+            if ids is None:
+                new.append(piece)
+            else:
+                here[piece] = self.known[piece] = ids
+        encoded = dict(zip(new, self._ids(new)))
+        self.known.update(encoded)
+        here.update(encoded)
+        return [b"".join(map(here.__getitem__, pieces)) for pieces in found]
 
 
 _encoders: dict[tuple[str, bool], Encoder] = {}
 
 
-def _encoder(definition: str, cut_words: bool) -> Encoder:
+def _encoder(definition: str, by_word: bool) -> Encoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if (definition, cut_words) not in _encoders:  # a worker serves many tasks
+    if (definition, by_word) not in _encoders:  # a worker serves many tasks
         _encoders.clear()
-        _encoders[definition, cut_words] = Encoder(definition, cut_words)
-    return _encoders[definition, cut_words]
+        _encoders[definition, by_word] = Encoder(definition, by_word)
+    return _encoders[definition, by_word]
 
 
-def _write(definition: Broadcast, cut_words: bool, end_id: int | None, folder: str):
+def _write(definition: Broadcast, by_word: bool, end_id: int | None, folder: str):
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}.tokens"
-        encoder = _encoder(definition.value, cut_words)
+        encoder = _encoder(definition.value, by_word)
         system, path = open_folder(folder)
         keys, sizes, lengths, rest = [], [], [], np.zeros(0, np.uint32)
         with system.open_output_stream(f"{path}/{name}") as out:
@@ -130,13 +140,13 @@ def write_token_files(
     key: str = "doc_id",
     text: str = "text",
     end_id: int | None = None,
-    cut_words: bool = False,
+    by_word: bool = False,
 ) -> None:
     """Encode every text and write the ids to a new folder, in ascending order of `key`.
 
     `key` is a whole number; rows without one come first, rows with the same key
     in the order of their texts' hashes. `end_id` is added after every document.
-    A null or empty text has no ids but that. `cut_words`: see `Encoder`.
+    A null or empty text has no ids but that. `by_word`: see `Encoder`.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -148,7 +158,7 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("key", "text")
-        .mapInArrow(_write(definition, cut_words, end_id, folder), "part bigint, file string, n_docs bigint, n_ids bigint")
+        .mapInArrow(_write(definition, by_word, end_id, folder), "part bigint, file string, n_docs bigint, n_ids bigint")
         .write.parquet(f"{folder}/{INDEX}")
     )
 

@@ -22,8 +22,8 @@ def texts():
     return [None, "", *special, *made, "the same words, over and over. " * 4000]
 
 
-def library_ids(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+def library_ids(path, texts):
+    return [e.ids for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_counts_equal_the_library(spark):
@@ -52,12 +52,12 @@ def test_blocks_give_back_their_values(values):
         assert block.tolist() == values[1024:2048]
 
 
-@pytest.mark.parametrize("cut_words, path", [(True, WORD), (False, BYTE)])
-def test_files_hold_the_ids_in_order_of_the_keys(spark, tmp_path, cut_words, path):
+@pytest.mark.parametrize("by_word, path", [(True, WORD), (False, BYTE)])
+def test_files_hold_the_ids_in_order_of_the_keys(spark, tmp_path, by_word, path):
     keyed = [(None if i == 9 else (i * 7919) % 1009, t) for i, t in enumerate(texts())] + [(3, "again"), (3, "again")]
     docs = spark.createDataFrame(keyed, "doc_id long, text string").repartition(7)
     folder = str(tmp_path / "ids")
-    write_token_files(docs, path, folder, end_id=2, cut_words=cut_words)
+    write_token_files(docs, path, folder, end_id=2, by_word=by_word)
     rows = sorted(read_token_files(spark, folder, batch_ids=3000).collect(), key=lambda r: r.start)
     keys = [r.doc_id for r in rows]
     assert keys == sorted(keys, key=lambda k: (k is not None, k)) and len(rows) == len(keyed)
@@ -66,7 +66,8 @@ def test_files_hold_the_ids_in_order_of_the_keys(spark, tmp_path, cut_words, pat
         assert row.start == upto
         upto += len(row.ids) // 4
     found = sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in rows)
-    assert found == sorted((str(k), [*library_ids(path, t), 2]) for k, t in keyed)
+    wanted = library_ids(path, [t for _, t in keyed])
+    assert found == sorted((str(k), [*ids, 2]) for (k, _), ids in zip(keyed, wanted))
 
 
 def test_no_documents(spark, tmp_path):
