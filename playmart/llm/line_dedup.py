@@ -17,8 +17,19 @@ from pyspark.sql import functions as F
 from playmart.llm.text_arrays import mix, slices, text_bytes
 from playmart.session import ensure_checkpoint_dir
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_BASE = 0x9E3779B97F4A7C15
+_SLICE_BYTES = 1 << 20
+_powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64))}
+
+
+def _up_to(n: int) -> list[np.ndarray]:
+    """The first n powers of the base and of its inverse modulo 2^64, kept for the next texts."""
+    for base, known in _powers.items():
+        if len(known) < n:
+            steps = np.full(max(n, _SLICE_BYTES + 1), np.uint64(base))
+            steps[0] = 1
+            _powers[base] = np.cumprod(steps)
+    return [known[:n] for known in _powers.values()]
 
 
 def _line_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -32,7 +43,7 @@ def _line_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _chunks(texts: pa.Array) -> pa.Array:
     """Each text as the list of its chunks, which joined give the text."""
     parts = []
-    for a, b in slices(texts):
+    for a, b in slices(texts, _SLICE_BYTES):
         column = texts.slice(a, b - a)
         column = column.fill_null("") if column.null_count else column
         data, offsets = text_bytes(column)
@@ -41,13 +52,13 @@ def _chunks(texts: pa.Array) -> pa.Array:
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
         with np.errstate(over="ignore"):
             # A polynomial of each line's bytes, from running sums over all of them.
-            sums, back = np.zeros(len(data) + 1, np.uint64), np.ones(len(data) + 1, np.uint64)
-            sums[1:] = np.cumsum((data + np.uint64(1)) * np.cumprod(np.full(len(data), _BASE)))
-            back[1:] = np.cumprod(np.full(len(data), _INVERSE))
+            forth, back = _up_to(len(data) + 1)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((data + np.uint64(1)) * forth[:-1], out=sums[1:])
             lines = mix((sums[ends] - sums[starts]) * back[starts])
             before = np.zeros_like(lines)
             before[1:] = lines[:-1]
-            before[np.isin(starts, offsets)] = 0  # a text's first line follows none
+            before[np.searchsorted(starts, offsets[:-1][np.diff(offsets) > 0])] = 0  # a text's first line follows none
             rolling = mix(lines * np.uint64(31) + before)
         edges = np.unique(np.concatenate([[0], ends[rolling % np.uint64(3) != 0], offsets]))
         lists = np.searchsorted(edges, offsets).astype(np.int32)

@@ -26,7 +26,7 @@ from playmart.session import new_work_dir
 
 K1, B = 1.2, 0.75
 BLOCK = 16
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 FOUND = "query_id bigint, doc_id bigint, score double"
 
 
@@ -103,6 +103,7 @@ class Shard:
         at = _ranges(starts[order], self.distinct)
         self.word, self.weight = word[at], weight[at]
         self.starts = np.cumsum(self.distinct) - self.distinct
+        self.worded = np.flatnonzero(self.distinct)
         self.vocabulary = parts["vocabulary"]
         # Highest weight per word and block, by word.
         self.blocks = -(-len(keys) // BLOCK)
@@ -115,6 +116,13 @@ class Shard:
         self.of_word = np.searchsorted(place[first] // max(self.blocks, 1), np.arange(len(self.vocabulary) + 1))
         self.wanted = np.zeros(len(self.vocabulary))
 
+    def _score(self, texts: np.ndarray | None = None) -> np.ndarray:
+        """Scores of some texts that have words, or of all of them."""
+        if texts is None:
+            return np.add.reduceat(self.wanted[self.word] * self.weight, self.starts[self.worded])
+        sizes, entries = self.distinct[texts], _ranges(self.starts[texts], self.distinct[texts])
+        return np.add.reduceat(self.wanted[self.word[entries]] * self.weight[entries], np.cumsum(sizes) - sizes)
+
     def search(self, words: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the k best texts with any of the words; equal scores by key."""
         at = np.minimum(np.searchsorted(self.vocabulary, words), max(len(self.vocabulary) - 1, 0))
@@ -129,11 +137,13 @@ class Shard:
         texts, scores, done, step, least = np.zeros(0, np.int64), np.zeros(0), 0, 2, 0.0
         while done < len(order) and bound[done] > 0 and bound[done] >= least:
             upto = min(done + step, int(np.searchsorted(-bound, -least, side="right")) if least else len(order))
-            new = _ranges(order[done:upto] * BLOCK, np.minimum(BLOCK, len(self.keys) - order[done:upto] * BLOCK))
-            new = new[self.distinct[new] > 0]
-            entries = _ranges(self.starts[new], self.distinct[new])
-            values = self.wanted[self.word[entries]] * self.weight[entries]
-            score = np.add.reduceat(values, np.cumsum(self.distinct[new]) - self.distinct[new]) if len(new) else np.zeros(0)
+            if 2 * (upto - done) > len(order):  # most blocks: all texts in one go take less time
+                new, score, texts, scores = self.worded, self._score(), texts[:0], scores[:0]
+                upto = len(order)
+            else:
+                new = _ranges(order[done:upto] * BLOCK, np.minimum(BLOCK, len(self.keys) - order[done:upto] * BLOCK))
+                new = new[self.distinct[new] > 0]
+                score = self._score(new) if len(new) else np.zeros(0)
             texts, scores = np.concatenate([texts, new[score > 0]]), np.concatenate([scores, score[score > 0]])
             best = np.lexsort((self.keys[texts], -scores))[:k]
             texts, scores = texts[best], scores[best]

@@ -228,7 +228,7 @@ def write_warc(
     payload: str = "html",
     date: str = "1970-01-01T00:00:00Z",
     least_revisit_bytes: int = 1000,
-    compression: str = "none",
+    compression: str = "gzip",
 ) -> None:
     """Add a record per page to the archives in `folder`, with the id `urn:page:<key>`.
 
