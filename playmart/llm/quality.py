@@ -38,7 +38,7 @@ FEATURES = _N * _N + 6
 def features(texts: pa.Array) -> np.ndarray:
     """One row of FEATURES numbers per text; all zero for a null or empty text."""
     parts = [np.zeros((0, FEATURES), dtype=np.float32)]
-    for a, b in slices(texts):
+    for a, b in slices(texts, 1 << 20):
         column = texts.slice(a, b - a)
         column = column.fill_null("") if column.null_count else column
         data, offsets = text_bytes(column)

@@ -14,6 +14,7 @@ The index is a NumPy archive of `keys`, `has_key`, `lengths` (documents) and
 from __future__ import annotations
 
 import io
+import json
 import os
 import re
 import uuid
@@ -34,7 +35,7 @@ MAGIC = b"TOKIDS01"
 INDEX = "_files"
 
 # New pieces that a worker remembers before it forgets those not met since as many before.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 # Pieces that a tokenizer which drops white space and cuts letters from punctuation encodes
 # alone as it does in a text: white space ends them, and so does ASCII punctuation (but an
@@ -55,6 +56,18 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_word = by_word
+        parts = json.loads(definition)
+        self.special = [token["content"] for token in parts["added_tokens"]]
+        # If case makes no difference, ASCII texts are lower-cased first: fewer different pieces.
+        self.lowers = self.tokenizer.encode("Ab cD").ids == self.tokenizer.encode("ab cd").ids
+        # Lower-case ASCII words go straight to the merges if nothing before them changes or cuts such words.
+        letters = "abcdefghijklmnopqrstuvwxyz"
+        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.direct = (
+            by_word
+            and before is not None and before.normalize_str(letters) == letters
+            and cut is not None and [p for p, _ in cut.pre_tokenize_str(letters)] == [letters]
+        )
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -62,11 +75,17 @@ class Encoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _plain(self, text: str) -> str:
+        if self.lowers and text.isascii() and not any(token in text for token in self.special):
+            lower = text.lower()
+            return text if any(token in lower for token in self.special) else lower
+        return text
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         if not self.by_word:
             return self._ids(texts)
-        found = [PIECE.findall(text) for text in texts]
+        found = [PIECE.findall(self._plain(text)) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known, self.earlier = {}, self.known
         # Most look-ups are made among the few pieces of these texts, not among all known ones.
@@ -78,7 +97,11 @@ class Encoder:
                 new.append(piece)
             else:
                 here[piece] = self.known[piece] = ids
-        encoded = dict(zip(new, self._ids(new)))
+        plain = [p for p in new if p.isascii() and p.isalpha() and p.islower()] if self.direct else []
+        merge = self.tokenizer.model.tokenize
+        encoded = {p: np.array([token.id for token in merge(p)], dtype="<u4").tobytes() for p in plain}
+        rest = [p for p in new if p not in encoded]
+        encoded.update(zip(rest, self._ids(rest)))
         self.known.update(encoded)
         here.update(encoded)
         return [b"".join(map(here.__getitem__, pieces)) for pieces in found]
@@ -108,7 +131,7 @@ def _write(definition: Broadcast, by_word: bool, end_id: int | None, folder: str
             out.write(MAGIC)
             for batch in batches:
                 keys.append(batch["key"])
-                for a, b in slices(batch["text"]):
+                for a, b in slices(batch["text"], 1 << 20):
                     ids = [i + end for i in encoder.encode([t or "" for t in batch["text"].slice(a, b - a).to_pylist()])]
                     lengths.append(np.array([len(i) // 4 for i in ids]))
                     rest = np.concatenate([rest, np.frombuffer(b"".join(ids), "<u4")])
