@@ -7,10 +7,8 @@ ANSI mode.
 
 from playmart.functions.keys import songplay_key
 from playmart.functions.numbers import (
-    double_to_decimal,
     double_to_plain_text,
     fail_if,
-    strict_integer_text,
     truncate_decimal,
 )
 from playmart.functions.time import (
@@ -23,14 +21,12 @@ from playmart.functions.time import (
 
 __all__ = [
     "calendar_parts",
-    "double_to_decimal",
     "double_to_plain_text",
     "epoch_ms_to_start_time",
     "fail_if",
     "int_div",
     "iso_week_year",
     "songplay_key",
-    "strict_integer_text",
     "truncate_decimal",
     "utc_date_from_ms",
 ]

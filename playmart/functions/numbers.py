@@ -34,31 +34,28 @@ def truncate_decimal(d: Column | str, scale: int) -> Column:
     return F.when(c >= 0, F.floor(c, F.lit(scale))).otherwise(F.ceil(c, F.lit(scale)))
 
 
-def double_to_decimal(x: Column | str) -> Column:
-    """A double as the decimal of its shortest text (246.308129 stays 246.308129)."""
-    # Spark converts a double to decimal through its shortest decimal text.
-    return _col(x).cast(WIDE_DECIMAL)
+def wide_decimal(text: Column | str) -> Column:
+    """The text of a number as a wide decimal, cut after 18 decimals; NULL if it isn't one.
+
+    Casting rounds, which would turn 0.99999999999999999999 into 1.
+    """
+    return F.regexp_replace(_col(text), r"(\.[0-9]{18})[0-9]+$", "$1").try_cast(WIDE_DECIMAL)
 
 
 def double_to_plain_text(x: Column | str) -> Column:
     """Shortest plain decimal text that reads back as the same double, with at
     least one digit after the point: 35.1497 -> '35.1497', -12.0 -> '-12.0',
     0.00012 -> '0.00012' (never exponent notation)."""
-    c = _col(x)
-    dec_text = c.cast(WIDE_DECIMAL).cast("string")
-    stripped = F.regexp_replace(dec_text, r"0+$", "")
-    plain = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
-    # Values beyond the wide decimal's range keep Spark's own text.
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        dec_text.isNull(), c.cast("string")
-    ).otherwise(plain)
-
-
-def strict_integer_text(text: Column | str) -> Column:
-    """True when the text is a plain decimal integer (sign allowed, nothing else)."""
-    return _col(text).rlike(INTEGER_PATTERN)
-
-
-def whole_decimal(d: Column) -> Column:
-    """True when a decimal has no fractional part."""
-    return d == F.floor(d)
+    # Spark writes the shortest digits, but small and large values as d.dddE[-]n.
+    text = _col(x).cast("string")
+    part = lambda i: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+    decimals = F.when(part(3) == "0", "").otherwise(part(3))
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), decimals)
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    after = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(
+        part(1), F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(after == "", "0").otherwise(after)
+    )
+    return F.when(power < 0, small).when(power >= 0, large).otherwise(text)

@@ -6,12 +6,7 @@ Clusters are the connected components of these links.
 
 * Links are star edges: every member of a group is linked to the group's
   smallest id, so a group of n ids gives n - 1 edges, never all n^2 pairs.
-* Components come from label propagation: every id repeatedly takes the
-  smallest label among itself and its neighbours, and labels then jump to
-  their own label's label (pointer jumping), so the rounds grow with the
-  logarithm of the component diameter. Each round is checkpointed to the
-  session's checkpoint folder, which cuts the lineage and survives lost
-  executors.
+* Clusters come from `components`, which keeps only edges between its rounds.
 """
 
 from __future__ import annotations
@@ -25,7 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from playmart.functions.numbers import truncate_decimal
-from playmart.session import ensure_checkpoint_dir
+from playmart.operators.components import connected_components
 
 
 @pandas_udf(StringType())
@@ -37,7 +32,7 @@ def _nfc_casefold(texts: pd.Series) -> pd.Series:
 def normalized(text: Column) -> Column:
     """NFC, case folding, trimming and inner white space collapsed to one blank."""
     folded = _nfc_casefold(text)
-    return F.regexp_replace(F.trim(folded), r"\s+", " ")
+    return F.trim(F.regexp_replace(folded, r"\s+", " "))
 
 
 def _normalize_distinct(df: DataFrame, column: str) -> DataFrame:
@@ -57,7 +52,7 @@ def _star_edges(members: DataFrame, key: str) -> DataFrame:
 
 
 def identity_links(catalog: DataFrame) -> DataFrame:
-    """Undirected links between artist ids, as directed edges both ways."""
+    """Links between artist ids; no link is given in both directions."""
     names = _normalize_distinct(catalog, "artist_name")
     titles = _normalize_distinct(catalog, "title")
     by_name = catalog.select("artist_id", "artist_name").distinct().join(names, "artist_name")
@@ -70,47 +65,19 @@ def identity_links(catalog: DataFrame) -> DataFrame:
         .select("artist_id", F.struct("title_key", "whole_duration").alias("song_key"))
         .distinct()
     )
-    edges = _star_edges(by_name.select("artist_id", "artist_name_key"), "artist_name_key").unionByName(
+    return _star_edges(by_name.select("artist_id", "artist_name_key"), "artist_name_key").unionByName(
         _star_edges(by_song, "song_key")
     )
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, label) with label the smallest id of the id's component.
-
-    `nodes` has one column `id`; `edges` has `src`, `dst` (both directions).
-    """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def artist_identity_clusters(catalog: DataFrame) -> DataFrame:
     """One row per artist id: its cluster (smallest id of its component) and size."""
     nodes = catalog.select(F.col("artist_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    components = connected_components(nodes, identity_links(catalog))
-    sizes = components.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return components.join(sizes, "label").select(
-        F.col("id").alias("artist_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    # An artist without links is a component of its own: an edge to itself.
+    components = connected_components(
+        identity_links(catalog).union(nodes.select("id", F.col("id").alias("same")))
+    )
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("artist_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )

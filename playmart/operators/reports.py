@@ -57,11 +57,12 @@ def artist_level_plays(songplays: DataFrame, artists: DataFrame) -> DataFrame:
     id pairs with it (an id with n rows counts each play n times) and ids that
     share a name merge. Rows with no artist name are dropped."""
     names = artists.select("artist_id", "artist_name").where(F.col("artist_name").isNotNull())
+    # Counted per artist id first, so that a much played artist joins as a few rows.
+    plays = songplays.groupBy("artist_id", "level").agg(F.count("songplay_id").alias("plays"))
     return (
-        songplays.select("artist_id", "level", "songplay_id")
-        .join(names, "artist_id", "inner")
+        plays.join(names, "artist_id", "inner")
         .groupBy("artist_name", "level")
-        .agg(F.count("songplay_id").alias("count_plays"))
+        .agg(F.sum("plays").alias("count_plays"))
     )
 
 

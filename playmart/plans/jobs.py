@@ -75,24 +75,32 @@ def stage_song_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Star tables ----------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append rows to an empty warehouse's table and return what it then holds."""
+    warehouse = Warehouse.fresh(spark, table)
+    warehouse.reset()
+    warehouse.append(rows, table)
+    return warehouse.table(table)
+
+
 def fct_songplays_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return _stored(spark, "fct_songplays", star.build_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir)))
 
 
 def dim_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_users(staged_events(spark, data_dir))
+    return _stored(spark, "dim_users", star.build_users(staged_events(spark, data_dir)))
 
 
 def dim_songs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_songs(staged_songs(spark, data_dir))
+    return _stored(spark, "dim_songs", star.build_songs(staged_songs(spark, data_dir)))
 
 
 def dim_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_artists(staged_songs(spark, data_dir))
+    return _stored(spark, "dim_artists", star.build_artists(staged_songs(spark, data_dir)))
 
 
 def dim_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.build_time(staged_events(spark, data_dir))
+    return _stored(spark, "dim_time", star.build_time(staged_events(spark, data_dir)))
 
 
 # Reports --------------------------------------------------------------------
@@ -178,31 +186,28 @@ def _log_columns(spark: SparkSession, data_dir: str):
 
 
 def event_path_mapping_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_json.check_path_count(_mapping(spark, data_dir), schemas.STAGING_EVENTS)
     return raw_json.mapping_report(_mapping(spark, data_dir), schemas.STAGING_EVENTS)
 
 
 def load_events_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict load of the raw log lines; returns staging_events afterwards.
 
-    Any bad line abandons the whole load, leaving the table as it was (here:
-    empty, after a reset)."""
+    Any bad line abandons the whole load with LoadRejected and leaves the table
+    as it was."""
     warehouse = Warehouse.fresh(spark, "load_events")
     warehouse.reset()
-    try:
-        etl.load_log_lines_strict(warehouse, _lines(spark, data_dir), _mapping(spark, data_dir))
-    except etl.LoadRejected:
-        pass
+    etl.load_log_lines_strict(warehouse, _lines(spark, data_dir), _mapping(spark, data_dir))
     return warehouse.table("staging_events")
 
 
 def load_songs_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict load of the raw song files; returns staging_songs afterwards."""
+    """Strict load of the raw song files; returns staging_songs afterwards.
+
+    Any bad file abandons the whole load with LoadRejected."""
     warehouse = Warehouse.fresh(spark, "load_songs")
     warehouse.reset()
-    try:
-        etl.load_song_docs_strict(warehouse, read_table(spark, data_dir, "song_docs"))
-    except etl.LoadRejected:
-        pass
+    etl.load_song_docs_strict(warehouse, read_table(spark, data_dir, "song_docs"))
     return warehouse.table("staging_songs")
 
 

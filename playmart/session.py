@@ -1,8 +1,8 @@
 """Where jobs keep what they write: warehouse databases, checkpoints and stream state.
 
 Everything goes under the shared folder the cluster names in
-`spark.checkpoint.dir`. When a session has none (a local run), the catalog's
-warehouse folder `spark.sql.warehouse.dir` is used instead. Each job run takes
+`spark.checkpoint.dir`. Only a local session may have none; the catalog's
+warehouse folder `spark.sql.warehouse.dir` is then used instead. Each job run takes
 a fresh sub-folder, so runs never collide and nothing earlier is overwritten.
 """
 
@@ -19,6 +19,8 @@ def work_root(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir")
     return configured.rstrip("/")
 
@@ -51,6 +53,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state on the executors' disks instead of in their memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from playmart.functions.numbers import JSON_NUMBER_PATTERN, WIDE_DECIMAL, truncate_decimal
+from playmart.functions.numbers import JSON_NUMBER_PATTERN, WIDE_DECIMAL, truncate_decimal, wide_decimal
 
 _INTEGER_RANGES = {
     ByteType: (-(2**7), 2**7 - 1),
@@ -56,7 +56,7 @@ def wide_number(value: Column, source_type: DataType) -> tuple[Column, Column]:
     if isinstance(source_type, StringType):
         is_empty = value == F.lit("")
         spelled = value.rlike(JSON_NUMBER_PATTERN)
-        number = F.when(spelled, value.try_cast(WIDE_DECIMAL))
+        number = F.when(spelled, wide_decimal(value))
         bad = value.isNotNull() & ~is_empty & number.isNull()
         return number, F.coalesce(bad, F.lit(False))
     if isinstance(source_type, NumericType):

@@ -91,20 +91,19 @@ def songplays_stream(
 CONTENT_COLUMNS = [f.name for f in LOG_RECORDS.fields if f.name != "source_file"]
 
 
-def dedup_stream(
-    spark: SparkSession, landing: str, out: str, max_files: int = 16, delay: str = "10 days"
-) -> DataFrame:
+def dedup_stream(spark: SparkSession, landing: str, out: str, max_files: int = 16) -> DataFrame:
     """Drop log records delivered more than once, keeping each first copy.
 
-    Copies are recognised by a SHA-256 of all columns but the file name, kept
-    in state for `delay` of event time behind the newest record seen; copies
-    of a record arrive within days, so state stays bounded by that window.
+    Copies are recognised by a SHA-256 of all columns but the file name. Every
+    digest stays in Spark's state store, because a watermark would also drop
+    first copies that arrive late. Keep that state on disk with the RocksDB
+    store (`playmart.session.SCALE_SETTINGS`).
     """
     records = log_record_stream(spark, landing, max_files)
     keyed = records.withColumn(
         "_key", F.sha2(F.to_json(F.struct(*CONTENT_COLUMNS)), 256)
-    ).withColumn("_event_time", F.timestamp_millis("ts"))
-    firsts = keyed.withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(["_key"])
+    )
+    firsts = keyed.dropDuplicates(["_key"])
     _file_sink(stage_events(firsts), f"{out}/distinct_events", f"{out}/_checkpoints/distinct_events")
     return spark.read.parquet(f"{out}/distinct_events")
 

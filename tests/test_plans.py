@@ -1,5 +1,6 @@
 """Physical plans: filters reach the scan, top-k avoids a full sort, no Python in the core."""
 
+from playmart.operators import star
 from playmart.plans import jobs
 
 
@@ -15,7 +16,8 @@ def test_core_jobs_stay_in_the_jvm(spark, small_dir):
 
 
 def test_page_filter_reaches_the_scan(spark, small_dir):
-    text = plan_text(jobs.fct_songplays_job(spark, small_dir))
+    plays = star.build_songplays(jobs.staged_events(spark, small_dir), jobs.staged_songs(spark, small_dir))
+    text = plan_text(plays)
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in text
 
 
