@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import text_bytes
+from playmart.session import use_small_batches
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 
@@ -111,6 +112,7 @@ def format_chats(
     as escaped there. A null role or text is empty. Repeated rows are repeated
     turns. Rows with a null conversation form one conversation.
     """
+    use_small_batches(rows.sparkSession)
     turns = F.sort_array(F.collect_list(F.struct(F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text"))))
     return (
         rows.groupBy(F.col(conversation).alias(conversation))

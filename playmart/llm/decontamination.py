@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import Words, slices
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import ensure_checkpoint_dir, use_small_batches
 
 HITS = "struct<n_words:bigint,n_hit:bigint,runs:array<struct<first:int,last:int>>,items:array<string>>"
 _HITS = pa.struct(
@@ -141,6 +141,7 @@ def find_contamination(
     are each scanned. A column already named `result` is replaced.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     windows = (
         benchmark.select(
             F.col(item_id).cast("string").alias("item"),

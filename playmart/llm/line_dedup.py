@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import mix, slices, text_bytes
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import use_small_batches
 
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20
@@ -99,7 +99,7 @@ def remove_shared_passages(
     lines stay. Repetition inside one document is left alone, and rows equal in
     key and text count as one document. Null and empty texts stay as they are.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     document = F.xxhash64(F.col(key), F.col(text)).alias("document")
     chunks = F.arrow_udf(_chunks, "array<string>")(F.col(text))
     found = docs.select(document, chunks.alias("chunks")).select("document", F.posexplode("chunks").alias("place", "chunk"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import Words, mix, slices
 from playmart.operators.components import connected_components
-from playmart.session import ensure_checkpoint_dir
+from playmart.session import ensure_checkpoint_dir, use_small_batches
 
 DEPTH = 12
 _SEED = 0x5EED
@@ -192,6 +192,7 @@ def similar_texts(
     name a class only if it has no others.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     depth = matched_depth(trees, threshold, recall)
     text_key = _digest(F.col(text))
     rows = docs.select(

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import Words, slices, text_bytes
+from playmart.session import use_small_batches
 
 # Kinds of characters, by their ASCII members; kind 0 is any other character.
 KINDS = [
@@ -174,6 +175,7 @@ def train_quality(
     about as many texts of all `docs`, are used; both are chosen by hash, so
     that another run gives the same model. `options` are those of `fit`.
     """
+    use_small_batches(docs.sparkSession)
     chosen = trusted.select(F.col(key).alias("_trusted")).orderBy(F.xxhash64("_trusted")).limit(max_rows)
     good = docs.join(F.broadcast(chosen), F.col(key) == F.col("_trusted"), "left_semi")
     share = min(1.0, max_rows / max(1, docs.count()))
@@ -193,4 +195,5 @@ def quality_score(docs: DataFrame, model: QualityModel, text: str = "text") -> C
 
     A null or empty text has no form to judge and gets the model's score for that.
     """
+    use_small_batches(docs.sparkSession)
     return _score_with(docs.sparkSession.sparkContext.broadcast(model))(F.col(text))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.text_arrays import Words, slices
-from playmart.session import new_work_dir
+from playmart.session import new_work_dir, use_small_batches
 
 K1, B = 1.2, 0.75
 BLOCK = 16
@@ -51,9 +51,22 @@ def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return (*(np.concatenate(x) for x in zip(*found)), np.concatenate(sizes))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least SHARD_BYTES, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= SHARD_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shards of texts: (texts, words, shard), the shard as a NumPy archive."""
-    for batch in batches:
+    for batch in _gathered(batches):
         for a, b in slices(batch["text"], SHARD_BYTES):
             keys, texts = batch["key"].slice(a, b - a), batch["text"].slice(a, b - a)
             text, hashes, times, lengths = _count_words(texts)
@@ -184,6 +197,7 @@ def search(
     of `docs` is found as often as it occurs.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     named = [F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")]
     folder = new_work_dir(spark, "search-index")
     docs.select(*named).mapInArrow(_index, "n bigint, words bigint, shard binary").write.parquet(folder)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm.text_arrays import slices
+from playmart.session import use_small_batches
 
 # How a byte-level tokenizer with its own pattern cuts text into pre-tokens.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -96,4 +97,5 @@ def token_count(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Col
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    use_small_batches(docs.sparkSession)
     return _count_with(docs.sparkSession.sparkContext.broadcast(definition))(F.col(text))

@@ -30,6 +30,7 @@ from tokenizers import Tokenizer
 from playmart.llm import patched_frames as frames
 from playmart.llm.folders import open_folder
 from playmart.llm.text_arrays import slices
+from playmart.session import use_small_batches
 
 MAGIC = b"TOKIDS01"
 INDEX = "_files"
@@ -140,6 +141,7 @@ def _write(definition: Broadcast, by_word: bool, end_id: int | None, folder: str
                     out.write(data)
                     sizes.append(size)
                     rest = rest[full:]
+            encoder.earlier.clear()  # the worker may do other work next
             data, size = frames.encode(rest)
             out.write(data)
             keys = pa.concat_arrays(keys) if keys else pa.array([], pa.int64())
@@ -173,6 +175,7 @@ def write_token_files(
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    use_small_batches(docs.sparkSession)
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
     order = [F.col("key").asc_nulls_first(), F.col("tie")]
