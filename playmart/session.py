@@ -68,3 +68,10 @@ def apply_scale_settings(spark: SparkSession) -> None:
     """Set SCALE_SETTINGS on the session (callers opt in by calling this)."""
     for key, value in SCALE_SETTINGS.items():
         spark.conf.set(key, value)
+
+
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most `rows` rows at a time to Python workers, which suits rows that hold whole texts."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(name)) > rows:
+        spark.conf.set(name, rows)
