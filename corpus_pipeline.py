@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each document's token ids lie in the files written here."""
-    return write_documents_as_tokens(docs, new_work_dir(spark, "corpus-tokens"))
+    # The workers of the stages before are still there: remember little beside them.
+    return write_documents_as_tokens(docs, new_work_dir(spark, "corpus-tokens"), remembered=40_000)
 
 
 STAGES = [

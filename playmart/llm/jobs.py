@@ -127,10 +127,10 @@ def page_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_documents_as_tokens(docs: DataFrame, folder: str) -> DataFrame:
+def write_documents_as_tokens(docs: DataFrame, folder: str, **options) -> DataFrame:
     """Write documents as token ids to `folder` and list them as read back from there."""
     token_files.write_token_files(
-        docs, tokenizer_path("word_bpe_49k.json"), folder, end_id=END_OF_DOCUMENT, by_word=True
+        docs, tokenizer_path("word_bpe_49k.json"), folder, end_id=END_OF_DOCUMENT, by_word=True, **options
     )
     return token_files.read_token_files(docs.sparkSession, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")

@@ -36,6 +36,7 @@ MAGIC = b"TOKIDS01"
 INDEX = "_files"
 
 # New pieces that a worker remembers before it forgets those not met since as many before.
+# Fewer take less memory and more encoding.
 REMEMBERED = 250_000
 
 # Pieces that a tokenizer which drops white space and cuts letters from punctuation encodes
@@ -52,11 +53,11 @@ class Encoder:
     join letters with punctuation.
     """
 
-    def __init__(self, definition: str, by_word: bool):
+    def __init__(self, definition: str, by_word: bool, remembered: int = REMEMBERED):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = by_word
+        self.by_word, self.remembered = by_word, remembered
         parts = json.loads(definition)
         self.special = [token["content"] for token in parts["added_tokens"]]
         # If case makes no difference, ASCII texts are lower-cased first: fewer different pieces.
@@ -87,7 +88,7 @@ class Encoder:
         if not self.by_word:
             return self._ids(texts)
         found = [PIECE.findall(self._plain(text)) for text in texts]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.earlier = {}, self.known
         # Most look-ups are made among the few pieces of these texts, not among all known ones.
         here = dict.fromkeys(set().union(*found))
@@ -108,24 +109,24 @@ class Encoder:
         return [b"".join(map(here.__getitem__, pieces)) for pieces in found]
 
 
-_encoders: dict[tuple[str, bool], Encoder] = {}
+_encoders: dict[tuple[str, bool, int], Encoder] = {}
 
 
-def _encoder(definition: str, by_word: bool) -> Encoder:
+def _encoder(*settings) -> Encoder:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    if (definition, by_word) not in _encoders:  # a worker serves many tasks
+    if settings not in _encoders:  # a worker serves many tasks
         _encoders.clear()
-        _encoders[definition, by_word] = Encoder(definition, by_word)
-    return _encoders[definition, by_word]
+        _encoders[settings] = Encoder(*settings)
+    return _encoders[settings]
 
 
-def _write(definition: Broadcast, by_word: bool, end_id: int | None, folder: str):
+def _write(definition: Broadcast, by_word: bool, remembered: int, end_id: int | None, folder: str):
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}.tokens"
-        encoder = _encoder(definition.value, by_word)
+        encoder = _encoder(definition.value, by_word, remembered)
         system, path = open_folder(folder)
         keys, sizes, lengths, rest = [], [], [], np.zeros(0, np.uint32)
         with system.open_output_stream(f"{path}/{name}") as out:
@@ -166,12 +167,14 @@ def write_token_files(
     text: str = "text",
     end_id: int | None = None,
     by_word: bool = False,
+    remembered: int = REMEMBERED,
 ) -> None:
     """Encode every text and write the ids to a new folder, in ascending order of `key`.
 
     `key` is a whole number; rows without one come first, rows with the same key
     in the order of their texts' hashes. `end_id` is added after every document.
-    A null or empty text has no ids but that. `by_word`: see `Encoder`.
+    A null or empty text has no ids but that. `by_word`: see `Encoder`;
+    `remembered`: see REMEMBERED.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -184,7 +187,7 @@ def write_token_files(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("key", "text")
-        .mapInArrow(_write(definition, by_word, end_id, folder), "part bigint, file string, n_docs bigint, n_ids bigint")
+        .mapInArrow(_write(definition, by_word, remembered, end_id, folder), "part bigint, file string, n_docs bigint, n_ids bigint")
         .write.parquet(f"{folder}/{INDEX}")
     )
 
