@@ -1,32 +1,42 @@
 """Exact top-k search by BM25 over an index kept in shards.
 
-Every task indexes its texts as one or more shards. A shard knows, for each
-word and block of texts, the highest weight that word reaches there. A query
-adds these up to a bound per block, scores the most promising blocks first,
-and stops when no block left can beat the k-th best score so far (block-max
-WAND). Word and text counts are those of the whole corpus, so the shards' best
-texts can be merged into the exact result.
-
-Queries are sent to the shards in batches of bounded size.
+A shard holds, for each word, the texts with it, and the highest weight that the
+word reaches in the shard and in each block of texts. A query leaves out its most
+common words as long as their highest weights together stay below the k-th best
+score so far. Texts with none of its other words can't be among the best, and of
+the rest only those are scored in full whose block allows a better score
+(block-max WAND). Word and text counts are those of the whole corpus, so the best
+texts of all shards can be merged into the exact result.
+
+A task searches several shards with one batch of queries, and what it has found
+in one lets it leave out more in the next. Shards and batches lie in files of
+bounded parts in a shared folder.
 """
 
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.llm.folders import open_folder
 from playmart.llm.text_arrays import Words, slices
 from playmart.session import new_work_dir, use_small_batches
 
 K1, B = 1.2, 0.75
 BLOCK = 16
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
+SHARDS_PER_TASK = 8
+# Sums in another order differ in their last digits: scores that agree in so many decimals are equal.
+DECIMALS = 6
 FOUND = "query_id bigint, doc_id bigint, score double"
 
 
@@ -36,6 +46,11 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+
+
 def _count_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Each text's different words: (text, word hash, times), and the texts' lengths."""
     found, sizes = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], [np.zeros(0, np.int64)]
@@ -64,28 +79,63 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards of texts: (texts, words, shard), the shard as a NumPy archive."""
-    for batch in _gathered(batches):
-        for a, b in slices(batch["text"], SHARD_BYTES):
-            keys, texts = batch["key"].slice(a, b - a), batch["text"].slice(a, b - a)
-            text, hashes, times, lengths = _count_words(texts)
-            vocabulary, word = np.unique(hashes, return_inverse=True)
-            file = io.BytesIO()
-            np.savez(
-                file, keys=keys.fill_null(0).to_numpy(), has_key=keys.is_valid().to_numpy(zero_copy_only=False),
-                lengths=lengths, vocabulary=vocabulary, word=word.astype(np.int32),
-                times=times.astype(np.int32), distinct=np.bincount(text, minlength=b - a),
-            )
-            yield pa.RecordBatch.from_pydict({"n": [b - a], "words": [int(lengths.sum())], "shard": [file.getvalue()]})
+def _pack(keys: pa.Array, texts: pa.Array) -> tuple[bytes, int]:
+    """A shard as a NumPy archive, and its number of words."""
+    text, hashes, times, lengths = _count_words(texts)
+    vocabulary, word = np.unique(hashes, return_inverse=True)
+    # Texts with the same most frequent word stand together, so that blocks differ from each other.
+    top = np.full(len(keys), -1)
+    by_times = np.argsort(times, kind="stable")
+    top[text[by_times]] = word[by_times]
+    order = np.lexsort((lengths, top))
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    text = place[text]
+    by_word = np.lexsort((text, word))
+    small = lambda values: values.astype(np.min_scalar_type(int(values.max(initial=0))))
+    file = io.BytesIO()
+    np.savez(
+        file, keys=keys.fill_null(0).to_numpy()[order], has_key=keys.is_valid().to_numpy(zero_copy_only=False)[order],
+        lengths=lengths[order], vocabulary=vocabulary, n_texts=np.bincount(word, minlength=len(vocabulary)),
+        text=small(text[by_word]), times=small(times[by_word]),
+    )
+    return file.getvalue(), int(lengths.sum())
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard in batch["shard"]:
-            parts = np.load(io.BytesIO(shard.as_py()))
-            count = np.bincount(parts["word"], minlength=len(parts["vocabulary"]))
-            yield pa.RecordBatch.from_pydict({"word": parts["vocabulary"].view(np.int64), "n": count})
+def _index(folder: str):
+    """Write a task's texts as shards to one file, and list them."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = open_folder(folder)
+        name, start = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.shards", 0
+        with system.open_output_stream(f"{path}/{name}") as out:
+            for batch in _gathered(batches):
+                for a, b in slices(batch["text"], SHARD_BYTES):
+                    data, words = _pack(batch["key"].slice(a, b - a), batch["text"].slice(a, b - a))
+                    out.write(data)
+                    yield pa.RecordBatch.from_pydict(
+                        {"file": [name], "start": [start], "length": [len(data)], "n": [b - a], "words": [words]}
+                    )
+                    start += len(data)
+
+    return index
+
+
+def _read(folder: str, shard: dict) -> np.lib.npyio.NpzFile:
+    system, path = open_folder(folder)
+    with system.open_input_file(f"{path}/{shard['file']}") as file:
+        file.seek(shard["start"])
+        return np.load(io.BytesIO(file.read(shard["length"])))
+
+
+def _frequencies(folder: str):
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.to_pylist():
+                parts = _read(folder, shard)
+                yield pa.RecordBatch.from_pydict({"word": parts["vocabulary"].view(np.int64), "n": parts["n_texts"]})
+
+    return frequencies
 
 
 def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,132 +147,163 @@ def _query_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Shard:
     """An index shard, ready to be searched."""
 
-    def __init__(self, data: bytes, mean_length: float):
-        parts = np.load(io.BytesIO(data))
-        keys, lengths, distinct, word = parts["keys"], parts["lengths"], parts["distinct"], parts["word"]
-        times = parts["times"].astype(np.float64)
-        weight = times * (K1 + 1) / (times + K1 * (1 - B + B * np.repeat(lengths / max(mean_length, 1e-9), distinct)))
-        # Texts with the same most frequent word stand together, so that blocks differ from each other.
-        starts = np.cumsum(distinct) - distinct
-        top = np.full(len(keys), -1)
-        some = np.flatnonzero(distinct)
-        if len(some):
-            best = np.maximum.reduceat(times, starts[some])
-            is_top = np.flatnonzero(times == np.repeat(best, distinct[some]))
-            text = np.repeat(np.arange(len(keys)), distinct)
-            top[text[is_top[::-1]]] = word[is_top[::-1]]
-        order = np.lexsort((lengths, top))
-        self.keys, self.has_key, self.distinct = keys[order], parts["has_key"][order], distinct[order]
-        at = _ranges(starts[order], self.distinct)
-        self.word, self.weight = word[at], weight[at]
-        self.starts = np.cumsum(self.distinct) - self.distinct
-        self.worded = np.flatnonzero(self.distinct)
-        self.vocabulary = parts["vocabulary"]
-        # Highest weight per word and block, by word.
-        self.blocks = -(-len(keys) // BLOCK)
-        place = self.word.astype(np.int64) * self.blocks + np.repeat(np.arange(len(keys)) // BLOCK, self.distinct)
-        by_place = np.argsort(place, kind="stable")
-        place = place[by_place]
-        first = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
-        self.highest = np.maximum.reduceat(self.weight[by_place], first) if len(first) else np.zeros(0)
-        self.block = place[first] % max(self.blocks, 1)
-        self.of_word = np.searchsorted(place[first] // max(self.blocks, 1), np.arange(len(self.vocabulary) + 1))
-        self.wanted = np.zeros(len(self.vocabulary))
-
-    def _score(self, texts: np.ndarray | None = None) -> np.ndarray:
-        """Scores of some texts that have words, or of all of them."""
-        if texts is None:
-            return np.add.reduceat(self.wanted[self.word] * self.weight, self.starts[self.worded])
-        sizes, entries = self.distinct[texts], _ranges(self.starts[texts], self.distinct[texts])
-        return np.add.reduceat(self.wanted[self.word[entries]] * self.weight[entries], np.cumsum(sizes) - sizes)
-
-    def search(self, words: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the k best texts with any of the words; equal scores by key."""
-        at = np.minimum(np.searchsorted(self.vocabulary, words), max(len(self.vocabulary) - 1, 0))
-        here = self.vocabulary[at] == words if len(self.vocabulary) else np.zeros(len(words), bool)
+    def __init__(self, parts, mean_length: float):
+        self.keys, self.has_key, self.vocabulary = parts["keys"], parts["has_key"], parts["vocabulary"]
+        self.text, self.sizes = parts["text"].astype(np.int64), parts["n_texts"]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        times, length = parts["times"].astype(np.float64), parts["lengths"] / max(mean_length, 1e-9)
+        self.weight = times * (K1 + 1) / (times + (K1 * (1 - B + B * length))[self.text])
+        word = np.repeat(np.arange(len(self.vocabulary)), self.sizes)
+        self.entry = word * len(self.keys) + self.text
+        # Highest weights: per word, and per word and block.
+        self.blocks = max(1, -(-len(self.keys) // BLOCK))
+        place = word * self.blocks + self.text // BLOCK
+        first = _changes(place)
+        self.block = place[first] % self.blocks
+        self.block_top = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
+        self.block_starts = np.searchsorted(place[first], np.arange(len(self.vocabulary) + 1) * self.blocks)
+        self.top = np.maximum.reduceat(self.weight, self.starts) if len(first) else np.zeros(0)
+
+    def _scores(self, at: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+        """What some words add to each text's score."""
+        sizes = self.sizes[at]
+        entries = _ranges(self.starts[at], sizes)
+        return np.bincount(self.text[entries], self.weight[entries] * np.repeat(rarity, sizes), minlength=len(self.keys))
+
+    def _bounds(self, at: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+        """The most that some words can add to each text's score, by its block."""
+        sizes = self.block_starts[at + 1] - self.block_starts[at]
+        entries = _ranges(self.block_starts[at], sizes)
+        bound = np.bincount(self.block[entries], self.block_top[entries] * np.repeat(rarity, sizes), minlength=self.blocks)
+        return np.repeat(bound, BLOCK)[: len(self.keys)]
+
+    def search(self, words: np.ndarray, rarity: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and scores of the k best texts with any of the words and a score of `least` or more."""
+        none = np.zeros(0, np.int64), np.zeros(0)
+        if not len(self.vocabulary):
+            return none
+        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+        here = self.vocabulary[at] == words
         at, rarity = at[here], rarity[here]
-        sizes = self.of_word[at + 1] - self.of_word[at]
-        entries = _ranges(self.of_word[at], sizes)
-        bound = np.bincount(self.block[entries], self.highest[entries] * np.repeat(rarity, sizes), minlength=self.blocks)
-        order = np.argsort(-bound)
-        bound = bound[order] * (1 + 1e-9)  # sums in another order may differ in the last digits
-        self.wanted[at] = rarity
-        texts, scores, done, step, least = np.zeros(0, np.int64), np.zeros(0), 0, 2, 0.0
-        while done < len(order) and bound[done] > 0 and bound[done] >= least:
-            upto = min(done + step, int(np.searchsorted(-bound, -least, side="right")) if least else len(order))
-            if 2 * (upto - done) > len(order):  # most blocks: all texts in one go take less time
-                new, score, texts, scores = self.worded, self._score(), texts[:0], scores[:0]
-                upto = len(order)
+        order = np.argsort(-self.sizes[at])
+        at, rarity = at[order], rarity[order]
+        common = int(np.searchsorted(np.cumsum(rarity * self.top[at]), least))
+        if common == len(at):
+            return none
+        scores = self._scores(at[common:], rarity[common:])
+        if common:
+            at, rarity = at[:common], rarity[:common]
+            texts = np.flatnonzero((scores > 0) & (scores + self._bounds(at, rarity) >= least))
+            if len(texts) * common > self.sizes[at].sum():
+                scores = (scores + self._scores(at, rarity))[texts]
             else:
-                new = _ranges(order[done:upto] * BLOCK, np.minimum(BLOCK, len(self.keys) - order[done:upto] * BLOCK))
-                new = new[self.distinct[new] > 0]
-                score = self._score(new) if len(new) else np.zeros(0)
-            texts, scores = np.concatenate([texts, new[score > 0]]), np.concatenate([scores, score[score > 0]])
-            best = np.lexsort((self.keys[texts], -scores))[:k]
-            texts, scores = texts[best], scores[best]
-            least = scores[-1] if len(scores) == k else 0.0
-            done, step = upto, step * 4
-        self.wanted[at] = 0
-        return texts, scores
-
-
-def _search(queries: Broadcast, mean_length: float, k: int):
+                wanted = (at * len(self.keys))[:, None] + texts
+                found = np.minimum(np.searchsorted(self.entry, wanted), len(self.entry) - 1)
+                scores = scores[texts] + rarity @ np.where(self.entry[found] == wanted, self.weight[found], 0.0)
+        else:
+            texts = np.flatnonzero(scores)
+            scores = scores[texts]
+        if len(texts) > k:
+            least = max(least, np.partition(scores, -k)[-k] - 10.0**-DECIMALS)
+        good = np.flatnonzero(scores >= least)
+        texts, scores = texts[good], scores[good]
+        best = np.lexsort((self.keys[texts], self.has_key[texts], -scores.round(DECIMALS)))[:k]
+        return texts[best], scores[best]
+
+
+def _search(index: str, queries: str, mean_length: float, k: int):
+    def search_shards(shards: list[dict], first: np.ndarray, words: np.ndarray, rarity: np.ndarray) -> list[np.ndarray]:
+        """The k best texts of some shards for each query: query, score, has_key, key."""
+        best = [np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool), np.zeros(0, np.int64)]
+        least = np.zeros(len(first) - 1)
+        for parts in shards:
+            shard = Shard(_read(index, parts), mean_length)
+            found = [shard.search(words[a:b], rarity[a:b], k, s) for a, b, s in zip(first[:-1], first[1:], least)]
+            texts = np.concatenate([t for t, _ in found])
+            new = [
+                np.repeat(np.arange(len(found)), [len(t) for t, _ in found]), np.concatenate([s for _, s in found]),
+                shard.has_key[texts], shard.keys[texts],
+            ]
+            query, score, has_key, key = (np.concatenate(x) for x in zip(best, new))
+            order = np.lexsort((key, has_key, -score.round(DECIMALS), query))
+            starts = _changes(query[order])
+            rank = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
+            best = [x[order[rank < k]] for x in (query, score, has_key, key)]
+            last = order[rank == k - 1]
+            least[query[last]] = score[last] * (1 - 1e-9) - 10.0**-DECIMALS
+        return best
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, first, words, rarity = queries.value
+        system, path = open_folder(queries)
         for batch in batches:
-            for data in batch["shard"]:
-                shard = Shard(data.as_py(), mean_length)
-                found = [shard.search(words[a:b], rarity[a:b], k) for a, b in zip(first[:-1], first[1:])]
-                texts = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in found)])
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "query_id": np.repeat(ids, [len(t) for t, _ in found]),
-                        "doc_id": pa.array(shard.keys[texts], mask=~shard.has_key[texts]),
-                        "score": np.concatenate([np.zeros(0), *(s for _, s in found)]),
-                    }
+            for task in batch.to_pylist():
+                part = f"{path}/batch={task['batch']}"
+                if system.get_file_info(part).type == FileType.NotFound:  # no query fell into this batch
+                    continue
+                asked = pq.read_table(
+                    part, columns=["query_id", "word", "rarity"], filesystem=system, partitioning=None
+                ).sort_by([("query_id", "ascending"), ("word", "ascending")])
+                ids, first = np.unique(asked["query_id"].to_numpy(), return_index=True)
+                words = np.ascontiguousarray(asked["word"].to_numpy()).view(np.uint64)
+                query, score, has_key, key = search_shards(
+                    task["shards"], np.append(first, len(words)), words, asked["rarity"].to_numpy()
                 )
+                yield pa.RecordBatch.from_pydict({"query_id": ids[query], "doc_id": pa.array(key, mask=~has_key), "score": score})
 
     return search
 
 
 def search(
-    docs: DataFrame, queries: DataFrame, *, k: int = 10, key: str = "doc_id", text: str = "text", batch_queries: int = 4096
+    docs: DataFrame, queries: DataFrame, *, k: int = 10, key: str = "doc_id", text: str = "text", batch_words: int = 1 << 20
 ) -> DataFrame:
     """The k texts of `docs` that match each text of `queries` best: `query_id`, `rank`, `doc_id`, `score`.
 
     Both tables have the columns `key` (a whole number) and `text`. A query is
     the set of its words; texts that share none are not returned, so a null or
-    empty query finds nothing. Equal scores are ranked by key. Queries without
-    a key are left out, and queries with the same key are one. A repeated row
-    of `docs` is found as often as it occurs.
+    empty query finds nothing. Scores equal to six decimals are ranked by key.
+    Queries without a key are left out, and queries with the same key are one. A
+    repeated row of `docs` is found as often as it occurs. Queries are searched
+    in batches of about `batch_words` words.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
     named = [F.col(key).cast("bigint").alias("key"), F.col(text).alias("text")]
-    folder = new_work_dir(spark, "search-index")
-    docs.select(*named).mapInArrow(_index, "n bigint, words bigint, shard binary").write.parquet(folder)
-    index = spark.read.parquet(folder)
-    n, words = index.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
-    times = index.select("shard").mapInArrow(_frequencies, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    folder = new_work_dir(spark, "search")
+    system, path = open_folder(f"{folder}/shards")
+    system.create_dir(path, recursive=True)
+    docs.select(*named).mapInArrow(
+        _index(f"{folder}/shards"), "file string, start bigint, length bigint, n bigint, words bigint"
+    ).write.parquet(f"{folder}/index")
+    index = spark.read.parquet(f"{folder}/index")
+    shards, n, words = index.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
+    tasks = -(-shards // SHARDS_PER_TASK) or 1
+    times = (
+        index.select("file", "start", "length").repartition(tasks)
+        .mapInArrow(_frequencies(f"{folder}/shards"), "word bigint, n bigint")
+        .groupBy("word").agg(F.sum("n").alias("n"))
+    )
     rarity = F.log(1 + (n - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = (
+    (
         queries.select(*named).where("key is not null")
         .mapInArrow(_query_words, "query_id bigint, word bigint")
         .distinct()
         .join(times, "word")
         .select("query_id", "word", rarity.alias("rarity"))
+        .write.parquet(f"{folder}/asked")
+    )
+    asked = spark.read.parquet(f"{folder}/asked")
+    batches = -(-asked.count() // batch_words)
+    number = F.pmod(F.xxhash64("query_id"), F.lit(max(batches, 1)))
+    asked = asked.withColumn("batch", number)
+    asked.repartition("batch", F.pmod("word", F.lit(8))).write.partitionBy("batch").parquet(f"{folder}/batches")
+    found = (
+        index.groupBy(F.pmod(F.xxhash64("file", "start"), F.lit(tasks)))
+        .agg(F.collect_list(F.struct("file", "start", "length")).alias("shards"))
+        .select("shards", F.explode(F.sequence(F.lit(0), F.lit(max(batches, 1) - 1))).alias("batch"))
+        .repartition(tasks * max(batches, 1))
+        .mapInArrow(_search(f"{folder}/shards", f"{folder}/batches", words / max(n, 1), k), FOUND)
     )
-    asked.write.parquet(f"{folder}-queries")
-    asked = spark.read.parquet(f"{folder}-queries")
-    batches = max(1, -(-asked.select("query_id").distinct().count() // batch_queries))
-    found = spark.createDataFrame([], FOUND)
-    for batch in range(batches):
-        mine = asked.where(F.pmod(F.xxhash64("query_id"), F.lit(batches)) == batch).toArrow().sort_by("query_id")
-        ids, first = np.unique(mine["query_id"].to_numpy(), return_index=True)
-        hashes = np.ascontiguousarray(mine["word"].to_numpy()).view(np.uint64)
-        sent = spark.sparkContext.broadcast((ids, np.append(first, len(mine)), hashes, mine["rarity"].to_numpy()))
-        found = found.union(index.select("shard").mapInArrow(_search(sent, words / max(n, 1), k), FOUND))
-    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 9)), "doc_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DECIMALS)), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score"
     )

@@ -29,13 +29,13 @@ def scores(rows, query):
     return total
 
 
-@pytest.mark.parametrize("batch_queries", [4096, 3])
-def test_results_equal_scoring_every_text(spark, batch_queries):
+@pytest.mark.parametrize("batch_words", [1 << 20, 50])
+def test_results_equal_scoring_every_text(spark, batch_words):
     rows = documents()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3).selectExpr("*", "1 as key", "2 as n")
     queries = docs.where("doc_id % 100 = 0 or doc_id > 800 or doc_id is null")
     found = {}
-    for r in search(docs, queries, k=7, batch_queries=batch_queries).collect():
+    for r in search(docs, queries, k=7, batch_words=batch_words).collect():
         found.setdefault(r.query_id, []).append((r["rank"], r.doc_id, r.score))
     assert set(found) == {0, 100, 200, 300, 400, 500, 600, 802, 803}
     for query, mine in found.items():
