@@ -194,7 +194,7 @@ class Shard:
         if common:
             at, rarity = at[:common], rarity[:common]
             texts = np.flatnonzero((scores > 0) & (scores + self._bounds(at, rarity) >= least))
-            if len(texts) * common > self.sizes[at].sum():
+            if 8 * len(texts) * common > self.sizes[at].sum():  # looking one entry up takes as long as adding several
                 scores = (scores + self._scores(at, rarity))[texts]
             else:
                 wanted = (at * len(self.keys))[:, None] + texts
