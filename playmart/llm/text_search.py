@@ -287,7 +287,7 @@ def search(
         queries.select(*named).where("key is not null")
         .mapInArrow(_query_words, "query_id bigint, word bigint")
         .distinct()
-        .join(times, "word")
+        .join(times.hint("merge"), "word")  # both grow with the corpus
         .select("query_id", "word", rarity.alias("rarity"))
         .write.parquet(f"{folder}/asked")
     )
