@@ -19,6 +19,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,8 @@ REMEMBERED = 250_000
 # apostrophe) after Latin letters.
 PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+")
 
+LATIN_END = 0x100  # letters before it stay single characters in lower case
+
 
 class Encoder:
     """Ids as the tokenizers library gives them, without added special tokens.
@@ -60,15 +63,13 @@ class Encoder:
         self.by_word, self.remembered = by_word, remembered
         parts = json.loads(definition)
         self.special = [token["content"] for token in parts["added_tokens"]]
-        # If case makes no difference, ASCII texts are lower-cased first: fewer different pieces.
+        # If case makes no difference, A-Z are lower-cased first: fewer different pieces.
         self.lowers = self.tokenizer.encode("Ab cD").ids == self.tokenizer.encode("ab cd").ids
-        # Lower-case ASCII words go straight to the merges if nothing before them changes or cuts such words.
-        letters = "abcdefghijklmnopqrstuvwxyz"
-        before, cut = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.direct = (
-            by_word
-            and before is not None and before.normalize_str(letters) == letters
-            and cut is not None and [p for p, _ in cut.pre_tokenize_str(letters)] == [letters]
+        # Words of Latin letters go straight to the merges if the tokenizer cuts a text of them into just these words.
+        letters = [chr(c) for c in range(LATIN_END) if chr(c).isalpha()]
+        self.direct = by_word and not any(token.isalpha() for token in self.special) and (
+            len(self._cut(letters)) == len(letters) and len(self._cut(["".join(letters)])) == 1
+            and self._cut([ascii_lowercase]) == [ascii_lowercase]
         )
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -78,11 +79,17 @@ class Encoder:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def _plain(self, text: str) -> str:
-        if self.lowers and text.isascii() and not any(token in text for token in self.special):
-            lower = text.lower()
+        if self.lowers and not any(token in text for token in self.special):
+            lower = text.encode().lower().decode()  # bytes.lower changes A-Z alone
             return text if any(token in lower for token in self.special) else lower
         return text
 
+    def _cut(self, words: list[str]) -> list[str]:
+        """The parts into which the tokenizer cuts a text of these words, as its merges take them."""
+        text, before, cut = " ".join(words), self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = before.normalize_str(text) if before else text
+        return [part for part, _ in cut.pre_tokenize_str(text)] if cut else [text]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
         if not self.by_word:
@@ -99,9 +106,12 @@ class Encoder:
                 new.append(piece)
             else:
                 here[piece] = self.known[piece] = ids
-        plain = [p for p in new if p.isascii() and p.isalpha() and p.islower()] if self.direct else []
+        words = [p for p in new if p.isalpha() and ord(max(p)) < LATIN_END] if self.direct else []
+        parts = {p: p for p in words if p.isascii() and p.islower()}
+        words = [p for p in words if p not in parts]
+        parts.update(zip(words, self._cut(words) if words else [], strict=True))
         merge = self.tokenizer.model.tokenize
-        encoded = {p: np.array([token.id for token in merge(p)], dtype="<u4").tobytes() for p in plain}
+        encoded = {p: np.array([token.id for token in merge(part)], dtype="<u4").tobytes() for p, part in parts.items()}
         rest = [p for p in new if p not in encoded]
         encoded.update(zip(rest, self._ids(rest)))
         self.known.update(encoded)
