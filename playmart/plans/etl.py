@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators import reports, star
 from playmart.plans.warehouse import Warehouse
-from playmart.sources import raw_json
+from playmart.sources import json_files, raw_json
 from playmart.sources.staging import stage_events, stage_songs
 
 STAR_TABLES = ("fct_songplays", "dim_users", "dim_songs", "dim_artists", "dim_time")
@@ -94,6 +94,15 @@ def load_song_docs_strict(warehouse: Warehouse, docs: DataFrame) -> None:
     _strict_append(warehouse, raw_json.strict_song_rows(docs), "staging_songs")
 
 
+def load_json_files(warehouse: Warehouse, logs: str, mapping_file: str, songs: str) -> None:
+    """Stage the JSON files of two folders, at any depth: log lines through the
+    mapping file's paths, song files by key name. A bad file leaves its table
+    unchanged (`LoadRejected`)."""
+    spark = warehouse.spark
+    load_log_lines_strict(warehouse, json_files.log_lines(spark, logs), json_files.path_mapping_file(spark, mapping_file))
+    load_song_docs_strict(warehouse, json_files.song_docs(spark, songs))
+
+
 def stage_log_lines(
     warehouse: Warehouse, lines: DataFrame, mapping: DataFrame, quarantine: str
 ) -> None:

@@ -469,16 +469,24 @@ def restart_after_failed_load_job(spark: SparkSession, data_dir: str) -> DataFra
     except InterruptedError:
         pass
     # The next attempt fails while writing its first missing table.
-    broken = [
-        (name, (lambda w, b=build: b(w).withColumn(
-            "songplay_id", F.raise_error(F.lit("stopped during the write"))))
-         if name == "fct_songplays" else build)
-        for name, build in steps
-    ]
+    missing = next(name for name, _ in steps if name not in load.completed())
+    stop = F.raise_error(F.lit("stopped during the write"))
+
+    def broken(build):
+        def rows(stored):
+            built = build(stored)
+            first = built.schema[0]
+            return built.withColumn(first.name, stop.cast(first.dataType))
+
+        return rows
+
     try:
-        load.run(broken)
-    except Exception:
-        pass
+        load.run([(name, broken(build) if name == missing else build) for name, build in steps])
+    except Exception as err:
+        if "stopped during the write" not in str(err):
+            raise
+    else:
+        raise RuntimeError(f"the write of {missing} was meant to fail")
     load.run(steps)
     return reports.record_counts(warehouse.stored())
 

@@ -53,3 +53,8 @@ def test_end_to_end_round_trip(spark, small_dir):
     stored = rows(jobs.etl_end_to_end_job(spark, small_dir))
     direct = rows(jobs.weekly_plays_by_level_job(spark, small_dir))
     assert stored == direct
+
+
+def test_restart_after_a_failed_write_equals_one_load(spark, small_dir):
+    restarted = rows(jobs.restart_after_failed_load_job(spark, small_dir))
+    assert sorted(restarted) == sorted(rows(jobs.record_counts_job(spark, small_dir)))
