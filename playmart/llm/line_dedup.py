@@ -1,10 +1,15 @@
 """Removal of passages that documents share, on chunks of lines.
 
-Texts are cut into lines, and long lines after each sentence. A rolling hash
-over the hashes of the last two lines chooses where a chunk ends, so a shared
-passage is cut alike wherever it stands: text added before it shifts nothing
-but the first cut. Chunks that occur in several documents are found by grouping
-on their bytes, so equal hashes alone never remove anything.
+Texts are cut into lines, and lines after each sentence. A rolling hash over the
+hashes of the last two lines chooses where a chunk ends, so a shared passage is
+cut alike wherever it stands, but for its edges: there a chunk may hold lines of
+the text around it. Equal chunks are therefore put together first, and then the
+single lines of the different chunks, without the white space around them. Both
+are grouped on their bytes, so equal hashes alone never remove anything.
+
+A long line without sentences is cut between words, where the bytes before the
+gap say so. A passage inside such a line is found from its first such gap to its
+last, so a few words may stay at its edges.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from playmart.session import use_small_batches
 
 _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20
+_LONG_LINE = 256
+_WHITE = " \t\r\n"
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64))}
 
 
@@ -40,6 +47,47 @@ def _line_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([ends, offsets[1:]]))
 
 
+def _gaps(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where long lines are cut: at about each eighth gap between words, chosen by the 8 bytes before it."""
+    dark = np.flatnonzero(~np.isin(data, list(_WHITE.encode())))
+    if not len(dark):
+        return dark
+    starts = np.concatenate([[0], ends[:-1]])
+    first, last = np.searchsorted(dark, starts), np.searchsorted(dark, ends) - 1
+    some = first <= last
+    first, last = dark[first[some]], dark[last[some]]
+    long = last - first >= _LONG_LINE
+    first, last = first[long], last[long]
+    gaps = np.flatnonzero(data == 32)
+    line = np.searchsorted(first, gaps, side="right") - 1
+    gaps, line = gaps[line >= 0], line[line >= 0]
+    gaps = gaps[(gaps - 8 >= first[line]) & (gaps < last[line])]
+    before = np.zeros(len(gaps), np.uint64)
+    for back in range(1, 9):
+        before = (before << np.uint64(8)) | data[gaps - back]
+    return gaps[mix(before) % np.uint64(8) == 0]
+
+
+def _lists(data: np.ndarray, edges: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each text as the list of its parts between edges."""
+    values = pa.Array.from_buffers(
+        pa.string(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    )
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(edges, offsets).astype(np.int32)), values)
+
+
+def _lines(texts: pa.Array) -> pa.Array:
+    """Each text as the list of its lines, which joined give the text."""
+    parts = []
+    for a, b in slices(texts, _SLICE_BYTES):
+        column = texts.slice(a, b - a)
+        data, offsets = text_bytes(column.fill_null("") if column.null_count else column)
+        ends = _line_ends(data, offsets)
+        ends = ends[ends > 0]
+        parts.append(_lists(data, np.unique(np.concatenate([[0], ends, _gaps(data, ends), offsets])), offsets))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
+
+
 def _chunks(texts: pa.Array) -> pa.Array:
     """Each text as the list of its chunks, which joined give the text."""
     parts = []
@@ -61,26 +109,25 @@ def _chunks(texts: pa.Array) -> pa.Array:
             before[np.searchsorted(starts, offsets[:-1][np.diff(offsets) > 0])] = 0  # a text's first line follows none
             rolling = mix(lines * np.uint64(31) + before)
         edges = np.unique(np.concatenate([[0], ends[rolling % np.uint64(3) != 0], offsets]))
-        lists = np.searchsorted(edges, offsets).astype(np.int32)
-        values = pa.Array.from_buffers(
-            pa.string(), len(edges) - 1, [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
-        )
-        parts.append(pa.ListArray.from_arrays(pa.array(lists), values))
+        parts.append(_lists(data, edges, offsets))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 
 
 def _without(least_words: int):
-    def without(chunks: pa.Array, repeated: pa.Array) -> pa.Array:
-        """The text without runs of repeated chunks of at least least_words words."""
+    def without(lines: pa.Array, repeated: pa.Array) -> pa.Array:
+        """The text without runs of repeated lines of at least least_words words; blank lines don't end a run."""
         out = []
-        for parts, places in zip(chunks.to_pylist(), repeated.to_pylist()):
+        for parts, places in zip(lines.to_pylist(), repeated.to_pylist()):
             run: list[int] = []
-            for place in [*sorted(places), -1]:
-                if run and place != run[-1] + 1:
-                    if sum(len(parts[i].split()) for i in run) >= least_words:
-                        for i in run:
-                            parts[i] = ""
-                    run = []
+            for place in [*sorted(places), len(parts) + 1]:
+                if run:
+                    end = run[-1] + 1
+                    while end < min(place, len(parts)) and not parts[end].strip(_WHITE):
+                        end += 1
+                    if place != end:
+                        if sum(len(parts[i].split()) for i in run) >= least_words:
+                            parts[run[0] : end] = [""] * (end - run[0])
+                        run = []
                 run.append(place)
             out.append("".join(parts))
         return pa.array(out, pa.string())
@@ -93,26 +140,34 @@ def remove_shared_passages(
 ) -> DataFrame:
     """The rows of `docs`, their texts without passages that another document keeps.
 
-    A chunk that occurs in several documents stays in one of them, the same for
-    all chunks of a passage that the same documents share. A run of repeated
-    chunks is removed if it has at least `least_words` words, so common short
+    A line that occurs in several documents stays in one of them, the same for
+    all lines of a passage that the same documents share. A run of repeated
+    lines is removed if it has at least `least_words` words, so common short
     lines stay. Repetition inside one document is left alone, and rows equal in
     key and text count as one document. Null and empty texts stay as they are.
     """
     use_small_batches(docs.sparkSession)
     document = F.xxhash64(F.col(key), F.col(text)).alias("document")
-    chunks = F.arrow_udf(_chunks, "array<string>")(F.col(text))
-    found = docs.select(document, chunks.alias("chunks")).select("document", F.posexplode("chunks").alias("place", "chunk"))
+    chunks, lines = F.arrow_udf(_chunks, "array<string>"), F.arrow_udf(_lines, "array<string>")
+    bare = F.btrim("line", F.lit(_WHITE))
     shared = (
-        found.groupBy("chunk")
-        .agg(F.min("document").alias("keeper"), F.max("document").alias("last"))
-        .groupBy(F.xxhash64("chunk").alias("digest"))
-        .agg(F.count("*").alias("different"), F.min("keeper").alias("keeper"), F.max("last").alias("last"))
-        .where("different = 1 and keeper < last")
+        docs.select(document, F.explode(chunks(F.col(text))).alias("chunk"))
+        .groupBy("chunk")
+        .agg(F.min("document").alias("first"), F.max("document").alias("last"))
+        .select("first", "last", F.explode(lines(F.col("chunk"))).alias("line"))
+        .groupBy(bare.alias("line"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select(F.xxhash64("line").alias("digest"), F.when(F.col("first") < F.col("last"), F.col("first")).alias("keeper"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("different"), F.min("keeper").alias("keeper"))
+        .where("different = 1 and keeper is not null")
         .select("digest", "keeper")
     )
     repeated = (
-        found.select("document", "place", F.xxhash64("chunk").alias("digest"))
+        docs.select(document, F.posexplode(lines(F.col(text))).alias("place", "line"))
+        .select("document", "place", bare.alias("line"))
+        .where("line <> ''")
+        .select("document", "place", F.xxhash64("line").alias("digest"))
         .join(shared, "digest")
         .where("document <> keeper")
         .groupBy(F.col("document").alias("_document"))
@@ -121,6 +176,6 @@ def remove_shared_passages(
     marked = docs.join(repeated, document == F.col("_document"), "left")
     touched = F.col("_places").isNotNull()
     clean = _without(least_words)(
-        F.arrow_udf(_chunks, "array<string>")(F.when(touched, F.col(text))), F.coalesce("_places", F.array().cast("array<int>"))
+        lines(F.when(touched, F.col(text))), F.coalesce("_places", F.array().cast("array<int>"))
     )
     return marked.withColumn(text, F.when(touched, clean).otherwise(F.col(text))).select(*docs.columns)

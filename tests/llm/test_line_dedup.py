@@ -1,8 +1,9 @@
 import random
 
 import pyarrow as pa
+import pytest
 
-from playmart.llm.line_dedup import _chunks, remove_shared_passages
+from playmart.llm.line_dedup import _chunks, _lines, remove_shared_passages
 
 
 def made_up(r, n):
@@ -48,5 +49,44 @@ def test_shared_passages_stay_once(spark):
             assert text.startswith(own[0]) and text.endswith(own[1])
 
 
+def words(r, n):
+    """Random words, made up for the test."""
+    return ["".join(r.choice("abcdefghij") for _ in range(5)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("between", ["\n", " ", "\n\n"])
+def test_short_passages_go_up_to_their_edges(spark, between):
+    r = random.Random(2)
+    rows, passages = [], {}
+    for n_lines in (1, 2, 3, 5):
+        for n_documents in (2, 2, 2, 2, 20):
+            size = r.randint(50, 60) // n_lines + 1
+            passage = [" ".join(words(r, size)) + "." for _ in range(n_lines)]
+            for _ in range(n_documents):
+                own = made_up(r, 4), made_up(r, 4)
+                passages[len(rows)] = (passage, own)
+                rows.append((len(rows), between.join([*own[0], *passage, *own[1]])))
+    clean = dict(remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    kept = {}
+    for key, (passage, own) in passages.items():
+        left = [line for line in passage if line in clean[key]]
+        assert len(left) in (0, len(passage))
+        kept[passage[0]] = kept.get(passage[0], 0) + bool(left)
+        if not left:
+            assert clean[key].split() == " ".join([*own[0], *own[1]]).split()
+    assert set(kept.values()) == {1}
+
+
+def test_passages_inside_long_lines_without_sentences(spark):
+    r = random.Random(3)
+    passage = words(r, 60)
+    rows = [(i, " ".join([*words(r, 40 + i), *passage, *words(r, 50)])) for i in range(10)]
+    assert ["".join(x) for x in _lines(pa.array([t for _, t in rows])).to_pylist()] == [t for _, t in rows]
+    clean = dict(remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    left = sorted(len(set(passage) & set(clean[i].split())) for i, _ in rows)
+    assert left[-1] == 60 and left[-2] < 40
+    assert all(set(t.split()) - set(passage) <= set(clean[i].split()) for i, t in rows)
+
+
 def test_no_documents(spark):
     assert remove_shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
