@@ -1,10 +1,10 @@
 """Similarity self-join of texts on the Jaccard similarity of their word runs.
 
-Candidates come from a MinHash LSH forest. In each of its trees, every text
-has a signature of up to DEPTH minhashes; texts that agree on a prefix of it
-lie in one node. The matched prefix starts at full length and is shortened
-until a pair at the threshold meets in some tree with the target probability.
-Each node's texts are then compared exactly.
+Candidates come from MinHash banding. In each of several trees, every text has
+a signature of the same number of minhashes; texts that agree on all of them
+lie in one node. That number follows from the threshold alone: it is the largest,
+up to DEPTH, at which a pair at the threshold meets in some tree with the target
+probability. Each node's texts are then compared exactly.
 
 Equal texts are compared once, whatever their number. Nodes of more than
 `block` texts are compared block by block, each pair of blocks on its own.
