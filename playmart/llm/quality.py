@@ -12,6 +12,7 @@ of characters follow each other, how words repeat, and how long it is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,17 +87,31 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.margin(x), -30, 30)))
 
 
+def thresholds(good: np.ndarray) -> np.ndarray:
+    """Scores that all good texts pass, then ever fewer, down to a twentieth."""
+    return np.unique(np.quantile(good, np.linspace(0, 0.95, 96)))
+
+
+def histogram(scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many scores lie below the first cut, from each cut to the next, and from the last on."""
+    return np.bincount(np.searchsorted(cuts, scores, side="right"), minlength=len(cuts) + 1)
+
+
 def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good texts among the unlabelled, from scores of both.
+    """The share of good texts among the unlabelled, from scores of both."""
+    return prior_of_histogram(good, histogram(unlabelled, thresholds(good)))
+
+
+def prior_of_histogram(good: np.ndarray, counts: np.ndarray) -> float:
+    """The share of good texts among the unlabelled, from their `histogram` at the `thresholds` of `good`.
 
     Above a threshold that bad texts don't reach, the unlabelled pass in
     proportion to the good texts among them. The best such threshold gives the
     smallest ratio; an allowance for chance keeps it from resting on few texts.
     """
-    cuts = np.unique(np.quantile(good, np.linspace(0, 0.95, 96)))
-    of_good = (good[None, :] >= cuts[:, None]).mean(axis=1)
-    of_all = (unlabelled[None, :] >= cuts[:, None]).mean(axis=1)
-    chance = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(unlabelled))
+    of_good = (good[None, :] >= thresholds(good)[:, None]).mean(axis=1)
+    of_all = counts[::-1].cumsum()[-2::-1] / counts.sum()
+    chance = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / counts.sum())
     best = np.argmin((of_all + chance) / of_good)
     return float(np.clip(of_all[best] / of_good[best], 0.01, 0.99))
 
@@ -106,6 +121,7 @@ def fit(
     unlabelled: np.ndarray,
     *,
     prior: float | None = None,
+    count: Callable[[QualityModel, np.ndarray], np.ndarray] | None = None,
     hidden: int = 24,
     steps: int = 1500,
     batch: int = 512,
@@ -114,15 +130,20 @@ def fit(
     """Fit the model to features of trusted good and of unlabelled texts.
 
     Without a given prior, a first fit to every other text, at a prior of one
-    half, ranks the texts left out, and the prior is estimated from their scores. With fewer than two texts of
-    either sort the model scores every text one half.
+    half, ranks the good texts left out, and the prior is estimated from their
+    scores and those of unlabelled texts. `count` gives the `histogram` of the
+    latter for a model and cuts; without it, they are the unlabelled texts left
+    out. With fewer than two texts of either sort the model scores every text
+    one half.
     """
     if len(good) < 2 or len(unlabelled) < 2:
         n, zero = FEATURES, np.zeros(1, dtype=np.float32)
         return QualityModel(zero, zero + 1, np.zeros((n, 1), np.float32), zero, zero, zero, prior or 0.5)
     if prior is None:
         first = fit(good[::2], unlabelled[::2], prior=0.5, hidden=hidden, steps=steps // 3, batch=batch, seed=seed)
-        prior = estimate_prior(first.margin(good[1::2]), first.margin(unlabelled[1::2]))
+        ranked = first.margin(good[1::2])
+        counts = count(first, thresholds(ranked)) if count else histogram(first.margin(unlabelled[1::2]), thresholds(ranked))
+        prior = prior_of_histogram(ranked, counts)
     random = np.random.default_rng(seed)
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-3
     model = QualityModel(
@@ -166,21 +187,42 @@ def _collect_features(texts: DataFrame, text: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.float32), *(x.flatten().to_numpy() for x in found.chunks)]).reshape(-1, FEATURES)
 
 
+def _count_margins(docs: DataFrame, text: str) -> Callable[[QualityModel, np.ndarray], np.ndarray]:
+    """Counts the texts of all `docs` by their margins under a model."""
+
+    def count(model: QualityModel, cuts: np.ndarray) -> np.ndarray:
+        shared = docs.sparkSession.sparkContext.broadcast((model, cuts))
+
+        def bins(texts: pa.Array) -> pa.Array:
+            model, cuts = shared.value
+            return pa.array(np.searchsorted(cuts, model.margin(features(texts)), side="right").astype(np.int32))
+
+        counts = np.zeros(len(cuts) + 1, np.int64)
+        for place, n in docs.groupBy(F.arrow_udf(bins, "int")(F.col(text)).alias("bin")).agg(F.count("*")).collect():
+            counts[place] = n
+        return counts
+
+    return count
+
+
 def train_quality(
     docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text", max_rows: int = 20_000, **options
 ) -> QualityModel:
     """Fit the classifier: texts of `docs` whose key is in `trusted` are good, all others unlabelled.
 
     `trusted` has the one column `key`. At most `max_rows` trusted texts, and
-    about as many texts of all `docs`, are used; both are chosen by hash, so
-    that another run gives the same model. `options` are those of `fit`.
+    about as many texts of all `docs`, are used for fitting; both are chosen by
+    hash, so that another run gives the same model. The share of good texts is
+    estimated from all `docs`. `options` are those of `fit`.
     """
     use_small_batches(docs.sparkSession)
     chosen = trusted.select(F.col(key).alias("_trusted")).orderBy(F.xxhash64("_trusted")).limit(max_rows)
     good = docs.join(F.broadcast(chosen), F.col(key) == F.col("_trusted"), "left_semi")
     share = min(1.0, max_rows / max(1, docs.count()))
     sample = F.pmod(F.xxhash64(F.lit(1), F.col(key), F.col(text)), F.lit(1 << 30)) < int(share * (1 << 30))
-    return fit(_collect_features(good, text), _collect_features(docs.where(sample), text), **options)
+    return fit(
+        _collect_features(good, text), _collect_features(docs.where(sample), text), **{"count": _count_margins(docs, text)} | options
+    )
 
 
 def _score_with(model: Broadcast):

@@ -40,6 +40,17 @@ def test_prior_is_the_share_of_good_texts():
     assert quality.estimate_prior(good, all_texts) == pytest.approx(0.7, abs=0.05)
 
 
+def test_prior_is_estimated_from_all_texts(spark, monkeypatch):
+    docs = made_up(True, 1400, 5) + made_up(False, 600, 6)
+    frame = spark.createDataFrame([*enumerate(docs), (None, None)], "doc_id long, text string")
+    seen = []
+    estimate = quality.prior_of_histogram
+    monkeypatch.setattr(quality, "prior_of_histogram", lambda good, counts: seen.append(counts) or estimate(good, counts))
+    model = quality.train_quality(frame, frame.where("doc_id < 1400").select("doc_id"), max_rows=300)
+    assert [counts.sum() for counts in seen] == [2001]
+    assert model.prior == pytest.approx(0.7, abs=0.05)
+
+
 def test_without_training_texts_every_score_is_one_half(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = quality.train_quality(docs.limit(0), docs.select("doc_id"))
