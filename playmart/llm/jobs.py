@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import (
-    decontamination, line_dedup, mixing, near_duplicates, quality, text_search, token_counts, token_files, warc,
+    decontamination, fingerprints, line_dedup, mixing, near_duplicates, quality, text_search, token_counts, token_files, warc,
 )
 from playmart.session import new_work_dir
 from playmart.sources.tables import read_table
@@ -140,3 +140,8 @@ def write_documents_as_tokens(docs: DataFrame, folder: str, **options) -> DataFr
 def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token ids and list each one's place, length and checksum."""
     return write_documents_as_tokens(read_table(spark, data_dir, "documents"), new_work_dir(spark, "tokens"))
+
+
+def fingerprint_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint and its component of near duplicates."""
+    return fingerprints.fingerprint_components(read_table(spark, data_dir, "documents"))
