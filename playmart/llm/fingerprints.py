@@ -196,7 +196,7 @@ def fingerprint_components(docs: DataFrame, *, key: str = "doc_id", text: str =
     use_small_batches(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), simhash(text, words).alias("print")).checkpoint()
     prints = rows.groupBy("print").agg(F.min("key").alias("least"))
-    found = connected_components(close_fingerprints(prints.select("print")))
+    found = connected_components(close_fingerprints(prints.select("print")).checkpoint())
     known = prints.join(found, prints["print"] == found["node"], "left").select(
         "print", "least", F.coalesce("component", "print").alias("component")
     )

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,7 +102,7 @@ def _write(folder: str, width: int):
             put(1)
         if writer:
             writer.close()
-            yield pa.RecordBatch.from_pydict({"file": [name]})
+            yield pa.RecordBatch.from_pydict({"file": [name], "place": [TaskContext.get().partitionId()]})
 
     return write
 
@@ -195,11 +196,16 @@ class Windows:
         return window, self.id[window, column], self.score[window, column]
 
 
+def _anchors(system, path: str, task: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    tables = [pq.read_table(f"{path}/anchors/{name}", filesystem=system, partitioning=None) for name in task["anchors"]]
+    return _values(pa.concat_tables(tables))
+
+
 def _positives(folder: str, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         for task in (task for batch in batches for task in batch.to_pylist()):
-            anchors = _values(pq.read_table(f"{path}/anchors/{task['batch']}", filesystem=system, partitioning=None))
+            anchors = _anchors(system, path, task)
             n = len(anchors[0])
             windows = Windows(anchors, np.arange(n), np.full(n, _NONE + 1), np.full(n, _MOST), k, same_label=True)
             for name in task["files"]:
@@ -216,7 +222,7 @@ def _negatives(folder: str, k: int, percent: tuple[int, int]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         for task in (task for batch in batches for task in batch.to_pylist()):
-            anchors = _values(pq.read_table(f"{path}/anchors/{task['batch']}", filesystem=system, partitioning=None))
+            anchors = _anchors(system, path, task)
             asked = {name: np.array([p[name] for p in task["positives"]], np.int64) for name in task["positives"][0]}
             whole, rest = np.divmod(asked["positive_score"], 100)
             low, high = percent[0] * whole - (-percent[0] * rest // 100), percent[1] * whole + percent[1] * rest // 100
@@ -279,26 +285,29 @@ def hard_negatives(
         system.create_dir(path, recursive=True)
         order = ["label", "curve", "id"]
         rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("id", "label", "vector").mapInArrow(
-            _write(f"{folder}/{name}", width or 1), "file string"
+            _write(f"{folder}/{name}", width or 1), "file string, place bigint"
         ).write.parquet(f"{folder}/{name}-list")
         return spark.read.parquet(f"{folder}/{name}-list")
 
+    n_batches, tasks = -(-asked // BATCH_ROWS) or 1, -(-n // (FILE_ROWS * FILES_PER_TASK)) or 1
     stored = store(rows, "vectors", -(-n // FILE_ROWS) or 1)
-    batches = store(rows.where("anchor").dropDuplicates(["id"]), "anchors", -(-asked // BATCH_ROWS) or 1)
-    tasks = -(-n // (FILE_ROWS * FILES_PER_TASK)) or 1
+    batches = store(rows.where("anchor").dropDuplicates(["id"]), "anchors", n_batches)
     files = stored.groupBy(F.pmod(F.xxhash64("file"), F.lit(tasks))).agg(F.collect_list("file").alias("files")).select("files")
-    parts = tasks * (-(-asked // BATCH_ROWS) or 1)
+    end = (batches.agg(F.max("place")).first()[0] or 0) + 1
+    batches = batches.groupBy(F.floor(F.col("place") * n_batches / end).alias("batch")).agg(F.collect_list("file").alias("anchors"))
+    parts = tasks * n_batches
 
     # The anchors are the queries: each batch of them meets all files, a few at a time.
     found = (
-        files.crossJoin(batches.select(F.col("file").alias("batch")))
+        files.crossJoin(batches)
         .repartition(parts)
-        .mapInArrow(_positives(folder, positives), "batch string, anchor_id bigint, positive_id bigint, positive_score bigint")
+        .mapInArrow(_positives(folder, positives), "batch bigint, anchor_id bigint, positive_id bigint, positive_score bigint")
     )
     best = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)
     windows = ["anchor_id", "place", "positive_id", "positive_score"]
-    found.groupBy("batch").agg(F.collect_list(F.struct(*windows)).alias("positives")).write.parquet(f"{folder}/positives")
+    asked_for = found.groupBy("batch").agg(F.collect_list(F.struct(*windows)).alias("positives"))
+    batches.join(asked_for, "batch").write.parquet(f"{folder}/positives")
     found = (
         files.crossJoin(spark.read.parquet(f"{folder}/positives"))
         .repartition(parts)

@@ -113,12 +113,21 @@ def _chunks(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 
 
+def _between(before: str, removed: str, after: str) -> str:
+    """The white space to leave where a passage was, so that the texts around it stay apart."""
+    if not before or not after or before[-1] in _WHITE or after[0] in _WHITE:
+        return ""
+    bare = removed.strip(_WHITE)
+    start = removed.index(bare)
+    return max(removed[start + len(bare) :], removed[:start], key=lambda gap: (gap.count("\n"), len(gap)))
+
+
 def _without(least_words: int):
     def without(lines: pa.Array, repeated: pa.Array) -> pa.Array:
         """The text without runs of repeated lines of at least least_words words; blank lines don't end a run."""
         out = []
         for parts, places in zip(lines.to_pylist(), repeated.to_pylist()):
-            run: list[int] = []
+            kept, upto, run = "", 0, []
             for place in [*sorted(places), len(parts) + 1]:
                 if run:
                     end = run[-1] + 1
@@ -126,10 +135,12 @@ def _without(least_words: int):
                         end += 1
                     if place != end:
                         if sum(len(parts[i].split()) for i in run) >= least_words:
-                            parts[run[0] : end] = [""] * (end - run[0])
+                            kept += "".join(parts[upto : run[0]])
+                            kept += _between(kept, "".join(parts[run[0] : end]), "".join(parts[end : end + 1]))
+                            upto = end
                         run = []
                 run.append(place)
-            out.append("".join(parts))
+            out.append(kept + "".join(parts[upto:]))
         return pa.array(out, pa.string())
 
     return F.arrow_udf(without, "string")
@@ -170,12 +181,11 @@ def remove_shared_passages(
         .select("document", "place", F.xxhash64("line").alias("digest"))
         .join(shared, "digest")
         .where("document <> keeper")
-        .groupBy(F.col("document").alias("_document"))
-        .agg(F.collect_set("place").alias("_places"))
-    )
-    marked = docs.join(repeated, document == F.col("_document"), "left")
-    touched = F.col("_places").isNotNull()
-    clean = _without(least_words)(
-        lines(F.when(touched, F.col(text))), F.coalesce("_places", F.array().cast("array<int>"))
+        .groupBy("document")
+        .agg(F.collect_set("place").alias("places"))
     )
-    return marked.withColumn(text, F.when(touched, clean).otherwise(F.col(text))).select(*docs.columns)
+    rows = docs.select(document, F.struct(*docs.columns).alias("row")).join(repeated, "document", "left")
+    touched, whole = F.col("places").isNotNull(), F.col("row")[text]
+    clean = _without(least_words)(lines(F.when(touched, whole)), F.coalesce("places", F.array().cast("array<int>")))
+    columns = {name: F.col("row")[name] for name in docs.columns} | {text: F.when(touched, clean).otherwise(whole)}
+    return rows.select(*(column.alias(name) for name, column in columns.items()))

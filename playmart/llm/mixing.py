@@ -144,4 +144,5 @@ def mix(
 
 def repeat(docs: DataFrame, copies: Column) -> DataFrame:
     """Each row `copies` times (none for 0), with the columns of `docs`."""
-    return docs.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("_copy")
+    copy = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop(copy)

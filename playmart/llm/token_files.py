@@ -42,8 +42,9 @@ REMEMBERED = 250_000
 
 # Pieces that a tokenizer which drops white space and cuts letters from punctuation encodes
 # alone as it does in a text: white space ends them, and so does ASCII punctuation (but an
-# apostrophe) after Latin letters.
-PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+")
+# apostrophe) after Latin letters. Not after \u0130: in lower case it ends in a combining dot,
+# which the tokenizer joins with the punctuation.
+PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+")
 
 LATIN_END = 0x100  # letters before it stay single characters in lower case
 

@@ -33,7 +33,7 @@ def test_shared_passages_stay_once(spark):
         middle = [passages[i % 2]] if i < 40 else [short]
         rows.append((i, "\n".join([*own[0], *middle, *own[1]])))
     rows += [(100, None), (101, ""), (None, "no id here"), (7, rows[7][1])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as chunk", "1 as place")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' as chunk", "1 as place", "2 as document", "3 as row", "4 as _places")
     clean = remove_shared_passages(docs)
     assert clean.columns == docs.columns
     found = sorted(((x.doc_id, x.text) for x in clean.collect()), key=str)
@@ -90,3 +90,22 @@ def test_passages_inside_long_lines_without_sentences(spark):
 
 def test_no_documents(spark):
     assert remove_shared_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize(
+    "row, left",
+    [
+        ("Own words. {}\nMore of them.", "Own words.\nMore of them."),
+        ("Own words. {} More of them.", "Own words. More of them."),
+        ("Own words.\n{}\nMore of them.", "Own words.\nMore of them."),
+        ("Own words.\n\n{}\n\nMore of them.", "Own words.\n\nMore of them."),
+        ("{}\nMore of them.", "More of them."),
+    ],
+)
+def test_texts_around_a_removed_passage_stay_apart(spark, row, left):
+    passage = " ".join(words(random.Random(4), 60)) + "."
+    rows = [(i, row.format(passage).replace("words", f"words{i}").replace("them", f"them{i}")) for i in range(2)]
+    clean = dict(remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    changed = [i for i, text in rows if clean[i] != text]
+    assert len(changed) == 1
+    assert clean[changed[0]] == left.replace("words", f"words{changed[0]}").replace("them", f"them{changed[0]}")

@@ -22,3 +22,15 @@ def test_stages_run_on_tables_with_odd_rows(spark, data_root, odd_dir):
 def test_run_gives_the_place_of_every_document(spark, small_dir):
     rows = sorted(corpus_pipeline.run(spark, small_dir).collect(), key=lambda r: r.start)
     assert rows and [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
+
+
+def test_stages_keep_clashing_columns_and_empty_tables(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").selectExpr(
+        "*", "1 as _score", "2 as _copy", "3 as mix", "4 as key", "5 as text_key"
+    )
+    for rows in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            rows = stage(spark, rows, small_dir).checkpoint()
+            assert rows.columns == docs.columns
+            assert rows.where("_score <> 1 or _copy <> 2 or mix <> 3 or key <> 4 or text_key <> 5").isEmpty()
+        assert corpus_pipeline.STAGES[-1][1](spark, rows, small_dir).count() == rows.count()

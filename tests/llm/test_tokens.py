@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm import patched_frames
 from playmart.llm.token_counts import token_count
-from playmart.llm.token_files import read_token_files, write_token_files
+from playmart.llm.token_files import Encoder, read_token_files, write_token_files
 
 BYTE, WORD = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "word_bpe_49k.json"))
 
@@ -74,3 +74,11 @@ def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(docs, WORD, str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_every_letter_before_a_letter_a_blank_and_punctuation():
+    letters = [chr(c) for c in range(0x32000) if chr(c).isalpha()]
+    texts = ["".join(f"{c}b {c} A{c}, {c}." for c in letters[i : i + 50]) for i in range(0, len(letters), 50)]
+    with open(WORD, encoding="utf-8") as file:
+        found = Encoder(file.read(), by_word=True).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(WORD, texts)
