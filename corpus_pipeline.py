@@ -3,7 +3,11 @@
 Each stage takes the session, the documents its predecessor kept, and the
 folder of source tables (<name>.parquet). Its result is written as Parquet and
 read again before the next stage. All but the last return the columns of
-`documents`.
+`documents`, and other columns pass through whatever their names.
+
+A null or empty text is scored like any other, has no near duplicates and no
+benchmark passages, and weighs nothing in the mix. Of repeated rows and of texts
+that tie, one stays. An empty table gives an empty table in every stage.
 """
 
 from __future__ import annotations
@@ -20,8 +24,7 @@ from playmart.sources.tables import read_table
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = train_on_labels(spark, docs, data_dir)
-    score = quality.quality_score(docs, model)
-    return docs.withColumn("_score", score).where(F.col("_score") >= GOOD_SCORE).select(*docs.columns)
+    return docs.where(quality.quality_score(docs, model) >= GOOD_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +40,9 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    mixed = mixing.mix(docs, MIX_WEIGHTS)
-    return mixing.repeat(mixed, F.col("mix.copies")).select(*docs.columns)
+    mix = "mix" + "_" * max(map(len, docs.columns))  # a name that no column has
+    mixed = mixing.mix(docs, MIX_WEIGHTS, result=mix)
+    return mixing.repeat(mixed, F.col(f"{mix}.copies")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
