@@ -98,15 +98,21 @@ def level_history(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> DataFr
     changes = level_transitions(events, chunk_ms).select(
         "user_id", F.col("to_level").alias("level"), F.col("changed_ts").alias("valid_from_ts")
     )
-    runs = starts.unionByName(changes)
+    return join_intervals(starts.unionByName(changes))
+
+
+def join_intervals(starts: DataFrame) -> DataFrame:
+    """Validity intervals from their starts (`user_id`, `level`, `valid_from_ts`): each ends where the
+    next begins, and neighbours of one level are one interval."""
     # Ordered per listener over level changes only, not over records.
-    nxt = Window.partitionBy("user_id").orderBy("valid_from_ts")
-    return runs.select(
+    order = Window.partitionBy("user_id").orderBy("valid_from_ts")
+    runs = starts.withColumn("_same", F.col("level").eqNullSafe(F.lag("level").over(order)) & (F.row_number().over(order) > 1))
+    return runs.where("not _same").select(
         "user_id",
         "level",
         "valid_from_ts",
-        F.lead("valid_from_ts").over(nxt).alias("valid_to_ts"),
-        F.lead("valid_from_ts").over(nxt).isNull().alias("is_current"),
+        F.lead("valid_from_ts").over(order).alias("valid_to_ts"),
+        F.lead("valid_from_ts").over(order).isNull().alias("is_current"),
     )
 
 
@@ -145,7 +151,8 @@ def paid_conversions(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Dat
 # Latest attributes per listener (merge / upsert) ----------------------------
 
 USER_STATE_COLUMNS = ("user_id", "first_name", "last_name", "gender", "level", "updated_ts")
-_RANK_FIELDS = ("updated_ts", "_session", "_item", "level")
+# The attributes decide between records that are equal in the order of records.
+_RANK_FIELDS = ("updated_ts", "_session", "_item", "level", "first_name", "last_name", "gender")
 
 
 def user_candidates(events: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from playmart.operators import (
     listeners,
     propensity,
     quality,
+    related,
     reports,
     star,
 )
@@ -413,7 +414,18 @@ def paid_conversions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_user_level_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listeners.level_history(staged_events(spark, data_dir))
+    """Merges the log month by month into a stored level history, newest month first, so that
+    every later batch is late and splits or closes intervals."""
+    warehouse = Warehouse.fresh(spark, "level_history")
+    maintenance.store_by_listener(warehouse)
+    warehouse.reset()
+    records = read_table(spark, data_dir, "listen_events")
+    month_of = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
+    for month in reversed(maintenance.monthly_batches(records)):
+        batch = stage_events(records.where(month_of == month))
+        warehouse.append(batch, "staging_events")
+        maintenance.merge_level_history(warehouse, batch)
+    return warehouse.table("user_level_history").select(*maintenance.LEVEL_HISTORY.names)
 
 
 def sessionize_by_inactivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,19 +507,26 @@ def incremental_daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the log files month by month in reverse order, then reloads the
     first month (skipped); returns the record of loaded files."""
     warehouse = Warehouse.fresh(spark, "incremental")
+    maintenance.store_by_delivery(warehouse)
     warehouse.reset()
-    songs = staged_songs(spark, data_dir)
-    warehouse.append(songs, "staging_songs")
+    warehouse.append(staged_songs(spark, data_dir), "staging_songs")
     records = read_table(spark, data_dir, "listen_events")
     months = maintenance.monthly_batches(records)
     month_of = F.regexp_extract("source_file", r"(\d{4}/\d{2})/", 1)
     for month in list(reversed(months)) + months[-1:]:
-        maintenance.load_new_files(
-            warehouse, records.where(month_of == month), warehouse.table("staging_songs")
-        )
+        maintenance.load_new_files(warehouse, records.where(month_of == month))
     return warehouse.table("loaded_files")
 
 
+def erase_cancelled_listeners_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erases all rows of listeners who cancelled from the stored tables of one full load."""
+    warehouse = Warehouse.fresh(spark, "erasure")
+    maintenance.store_by_listener(warehouse)
+    warehouse.reset()
+    etl.load_and_transform(warehouse, *_sources(spark, data_dir))
+    return maintenance.erase_listeners(warehouse, activity.cancelled_listeners(warehouse.table("staging_events")))
+
+
 def replace_fact_day_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores the fact partitioned by play date, then rebuilds the first and
     the last play date in place; returns the whole stored table."""
@@ -527,7 +546,12 @@ def replace_fact_day_partition_job(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-# Artist identity --------------------------------------------------------------------
+# Artists ----------------------------------------------------------------------------
+
+
+def related_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten artists most closely tied to each artist by shared sessions."""
+    return related.related_artists(star.build_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir)))
 
 
 def artist_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 """Table maintenance: upserts, restartable loads, incremental loads and
-single-day rebuilds.
+single-day rebuilds, erasure of listeners and the stored level history.
 
 Atomic replacement uses two catalog features only:
 
@@ -15,13 +15,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart import schemas
-from playmart.operators import listeners, star
+from playmart.operators import listeners, reports, star
 from playmart.plans.warehouse import Warehouse
 from playmart.sources.staging import stage_events, stage_songs
 
@@ -176,40 +175,123 @@ LOADED_FILES = schemas.struct(
 )
 
 
-def load_new_files(warehouse: Warehouse, records: DataFrame, songs_staged: DataFrame) -> None:
+def store_by_delivery(warehouse: Warehouse) -> None:
+    """Let the next reset create staging_events and the fact with a partition for each delivery file."""
+    for name in ("staging_events", "fct_songplays"):
+        warehouse.store_in_partitions(name, "source_file", "string", "source_file")
+
+
+def load_new_files(warehouse: Warehouse, records: DataFrame) -> None:
     """Stage and fact-load the records of delivery files not loaded before.
 
-    Files already listed in `loaded_files` are skipped whole. Plays are looked
-    up in the full staged song table. The file list is appended last, after
-    the rows, so a listed file always has its rows.
+    Files listed in `loaded_files` are skipped whole. The others' partitions are
+    written, first in staging, then in the fact, and the files are listed last. A
+    load that was stopped at any point is simply run again: what it has written of
+    an unlisted file is replaced. Plays are looked up in the stored song table.
     """
     warehouse.add_side_table("loaded_files", LOADED_FILES)
     done = warehouse.table("loaded_files").select("source_file")
     fresh = records.join(done, "source_file", "left_anti")
-    staged = stage_events(fresh, keep=("source_file",)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        warehouse.append(staged, "staging_events")
-        fact = star.build_songplays(staged, songs_staged, extra=("source_file",)).persist(
-            StorageLevel.MEMORY_AND_DISK
+    warehouse.replace_partitions(stage_events(fresh, keep=("source_file",)), "staging_events")
+    files = fresh.select("source_file").distinct()
+    staged = warehouse.table("staging_events").join(files, "source_file", "left_semi")
+    fact = star.build_songplays(staged, warehouse.table("staging_songs"), extra=("source_file",))
+    warehouse.replace_partitions(fact, "fct_songplays")
+    per_file = staged.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("staged_rows"),
+        F.count_if(F.col("page") == star.PLAY_PAGE).alias("plays"),
+    )
+    loaded = warehouse.table("fct_songplays").join(files, "source_file", "left_semi")
+    fact_rows = loaded.groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows"))
+    summary = per_file.join(fact_rows, "source_file", "left").withColumn("fact_rows", F.coalesce("fact_rows", F.lit(0)))
+    warehouse.append(summary, "loaded_files")
+
+
+# Tables in groups of listeners ------------------------------------------------------
+
+LISTENER_GROUPS = 64
+LISTENER_COLUMNS = {"staging_events": "userId", "fct_songplays": "user_id", "dim_users": "user_id"}
+
+
+def store_by_listener(warehouse: Warehouse, groups: int = LISTENER_GROUPS) -> None:
+    """Let the next reset create the tables with listeners' rows in partitions by listener, each
+    holding an equal share of them."""
+    for name, column in LISTENER_COLUMNS.items():
+        warehouse.store_in_partitions(name, "listener_group", "int", f"pmod(xxhash64(`{column}`), {groups})")
+
+
+def erase_listeners(warehouse: Warehouse, listeners_to_erase: DataFrame) -> DataFrame:
+    """Erase every row of the given listeners (`user_id`) from the stored tables.
+
+    Returns one row per warehouse table: `source`, `rows_before` and `rows_erased`.
+    Only partitions that hold one of the listeners are written anew
+    (`store_by_listener`), and Spark removes their earlier files, so no erased row
+    stays in a stored file. The listeners are noted first, in `erased_listeners`: an
+    erasure that was stopped is completed by the next one.
+    """
+    warehouse.add_side_table("erased_listeners", schemas.struct("user_id INT"))
+    noted = warehouse.table("erased_listeners")
+    new = listeners_to_erase.select("user_id").where("user_id is not null").distinct()
+    warehouse.append(new.join(noted, "user_id", "left_anti"), "erased_listeners")
+    noted = warehouse.table("erased_listeners").withColumnRenamed("user_id", "erased_id")
+    before = {row["source"]: row["count"] for row in reports.record_counts(warehouse.stored()).collect()}
+    erased = dict.fromkeys(before, 0)
+    for name, column in LISTENER_COLUMNS.items():
+        stored = warehouse.table(name)
+        groups = (
+            stored.join(noted, stored[column] == noted["erased_id"], "left")
+            .groupBy("listener_group")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count("erased_id").alias("erased"))
+            .where("erased > 0")
+            .collect()
         )
-        try:
-            warehouse.append(fact, "fct_songplays")
-            per_file = staged.groupBy("source_file").agg(
-                F.count(F.lit(1)).alias("staged_rows"),
-                F.count_if(F.col("page") == star.PLAY_PAGE).alias("plays"),
+        erased[name] = sum(group["erased"] for group in groups)
+        kept = [group["listener_group"] for group in groups if group["rows"] > group["erased"]]
+        if kept:
+            left = stored.where(F.col("listener_group").isin(kept)).join(
+                noted, stored[column] == noted["erased_id"], "left_anti"
             )
-            fact_rows = fact.groupBy("source_file").agg(F.count(F.lit(1)).alias("fact_rows"))
-            summary = per_file.join(fact_rows, "source_file", "left").select(
-                "source_file",
-                "staged_rows",
-                "plays",
-                F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
-            )
-            warehouse.append(summary, "loaded_files")
-        finally:
-            fact.unpersist()
-    finally:
-        staged.unpersist()
+            warehouse.replace_partitions(left, name)
+        for group in groups:
+            if group["rows"] == group["erased"]:
+                warehouse.drop_partition(name, group["listener_group"])
+    counts = [(name, before[name], erased[name]) for name in before]
+    return warehouse.spark.createDataFrame(counts, "source STRING, rows_before BIGINT, rows_erased BIGINT")
+
+
+# Level history ------------------------------------------------------------------------
+
+LEVEL_HISTORY = schemas.struct(
+    "user_id INT, level STRING, valid_from_ts BIGINT, valid_to_ts BIGINT, is_current BOOLEAN"
+)
+
+
+def merge_level_history(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge a batch of staged log records into `user_level_history`.
+
+    The batch must be in staging_events already. From a listener's first record in
+    the batch on, its intervals are cut anew from the stored log, so a late record
+    splits the interval that it falls into; the interval before is closed or goes
+    on. Other listeners' rows stay. Merging a batch again changes nothing.
+    """
+    rule = warehouse.partitions["staging_events"][2].replace("`userId`", "`user_id`")
+    warehouse.store_in_partitions("user_level_history", "listener_group", "int", rule)
+    warehouse.add_side_table("user_level_history", LEVEL_HISTORY)
+    group = warehouse.partitions["staging_events"][2]
+    since = listeners.known_listeners(batch).groupBy("userId").agg(F.min("ts").alias("since_ts"))
+    since = since.withColumn("since_group", F.expr(group).cast("int")).checkpoint()
+    touched = [row[0] for row in since.select("since_group").distinct().collect()]
+    log = warehouse.table("staging_events").where(F.col("listener_group").isin(touched))
+    again = log.join(since.select("userId", "since_ts"), "userId").where("ts >= since_ts")
+    stored = warehouse.table("user_level_history").where(F.col("listener_group").isin(touched))
+    earlier = stored.join(since, stored["user_id"] == since["userId"], "left").where(
+        "since_ts is null or valid_from_ts < since_ts"
+    )
+    columns = ["user_id", "level", "valid_from_ts"]
+    merged = listeners.join_intervals(
+        earlier.select(*columns).unionByName(listeners.level_history(again).select(*columns))
+    )
+    warehouse.replace_partitions(merged, "user_level_history")
 
 
 # Single-day rebuild of a date-partitioned fact -------------------------------------

@@ -9,6 +9,8 @@ a fresh sub-folder, so runs never collide and nothing earlier is overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +72,17 @@ def apply_scale_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Send at most `rows` rows at a time to Python workers, which suits rows that hold whole texts."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
