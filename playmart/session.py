@@ -42,6 +42,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+# Streaming state on the executors' disks instead of in their memory, saved by its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Settings for large runs. Adaptive execution measures every shuffle: it
 # broadcasts a join side only when its measured size is under the threshold,
 # splits a skewed partition (one hot song or listener) into several tasks on
@@ -55,9 +61,7 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    # Streaming state on the executors' disks instead of in their memory.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
+} | STATE_SETTINGS
 
 
 # Set when the session starts (a static setting): a session that runs many

@@ -4,10 +4,15 @@ Append-only outputs (staged records, fact rows, parsed lines, first copies)
 use the file sink, whose commit log makes each micro-batch's files visible
 exactly once, also across restarts from the checkpoint.
 
-Reports that need exact distinct counts, the latest-attributes table and the
-inactivity sessions keep a state table that `foreachBatch` replaces whole
-after each micro-batch. The replacement is tagged with the batch id, so a batch
-replayed after a failure is recognised and skipped.
+Reports with exact distinct counts and the latest-attributes table keep what they
+must remember in Spark's state store, on disk. Each micro-batch adds its changes to
+a folder of its own, which a replay after a failure writes again, and reading the
+result sums them up. A batch therefore costs as much as its own records, and no
+watermark drops late ones.
+
+The inactivity sessions keep a state table that `foreachBatch` replaces whole after
+each micro-batch. The replacement is tagged with the batch id, so a replayed batch
+is recognised and skipped.
 
 Every job runs with `availableNow`: it takes all files present, in several
 micro-batches, and stops; started again later it takes only new files.
@@ -18,8 +23,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -27,6 +33,7 @@ from playmart import schemas
 from playmart.functions.time import epoch_ms_to_start_time, minute_floor
 from playmart.operators import listeners, star
 from playmart.plans.maintenance import USER_STATE, VersionedTable
+from playmart.session import STATE_SETTINGS, setting
 from playmart.sources import raw_json
 from playmart.sources.staging import stage_events
 from playmart.streaming.sources import LOG_RECORDS, log_line_stream, log_record_stream
@@ -124,130 +131,113 @@ def raw_lines_stream(spark: SparkSession, landing: str, mapping: DataFrame, out:
     return spark.read.parquet(f"{out}/staged_lines"), spark.read.parquet(f"{out}/quarantine")
 
 
-# Streams with a state table -------------------------------------------------------
+# Streams that remember ------------------------------------------------------------
 
-def _count_state_schema(groups: StructType) -> StructType:
-    return StructType(
-        list(groups.fields)
-        + list(schemas.struct("kind STRING, user_id INT, plays BIGINT").fields)
-    )
 
+class Changes:
+    """What each micro-batch changes in a result, in a folder for each batch."""
 
-def _merge_counts(
-    state: DataFrame, plays: DataFrame, listeners_seen: DataFrame, groups: list[str]
-) -> DataFrame:
-    """State rows: ('plays', group, NULL, n) per group and ('listener', group,
-    user, NULL) per distinct listener of the group; merging sums the first and
-    de-duplicates the second, so distinct listeners stay exact across batches."""
-    new_rows = plays.select(
-        *groups, F.lit("plays").alias("kind"), F.lit(None).cast("int").alias("user_id"), "plays"
-    ).unionByName(
-        listeners_seen.select(
-            *groups, F.lit("listener").alias("kind"), "user_id", F.lit(None).cast("bigint").alias("plays")
-        )
-    )
-    return (
-        state.unionByName(new_rows)
-        .groupBy(*groups, "kind", "user_id")
-        .agg(F.sum("plays").cast("bigint").alias("plays"))
-    )
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes; a replay replaces what a stopped attempt has written of them."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self) -> DataFrame:
+        """All changes with their `batch`."""
+        # A folder that has no batch yet holds this empty one.
+        self.write(self.spark.createDataFrame([], self.schema), -1)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+
+def _remembering(spark: SparkSession):
+    """Settings for queries whose state lies on the executors' disks and is saved by its changes."""
+    store = ExitStack()
+    for name, value in STATE_SETTINGS.items():
+        store.enter_context(setting(spark, name, value))
+    return store
 
 
-def _report_from_counts(state: DataFrame, groups: list[str], plays_name: str, users_name: str) -> DataFrame:
-    return state.groupBy(*groups).agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "plays", F.col("plays"))), F.lit(0))
-        .cast("bigint")
-        .alias(plays_name),
-        F.count(F.when(F.col("kind") == "listener", F.col("user_id"))).alias(users_name),
+def _count_stream(spark: SparkSession, plays: DataFrame, groups: StructType, play: Column, root: str) -> DataFrame:
+    """`plays` and distinct `users` per group, from a stream of plays with `user_id`.
+
+    Plays are counted batch by batch. A listener counts in the batch in which the
+    state store first sees it in a group.
+    """
+    counted = Changes(spark, f"{root}/plays", StructType([*groups, *schemas.struct("plays BIGINT")]))
+    met = Changes(spark, f"{root}/users", StructType([*groups, *schemas.struct("users BIGINT")]))
+    firsts = plays.where("user_id is not null").select(*groups.names, "user_id").dropDuplicates()
+    with _remembering(spark):
+        queries = [
+            rows.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", f"{root}/_checkpoints/{name}")
+            .trigger(availableNow=True)
+            .start()
+            for name, rows, apply in (
+                ("plays", plays, lambda batch, i: counted.write(batch.groupBy(*groups.names).agg(F.count(play).alias("plays")), i)),
+                ("users", firsts, lambda batch, i: met.write(batch.groupBy(*groups.names).agg(F.count("*").alias("users")), i)),
+            )
+        ]
+    for query in queries:
+        query.awaitTermination()
+    none = F.lit(0).cast("bigint")
+    both = counted.read().select(*groups.names, "plays", none.alias("users")).unionByName(
+        met.read().select(*groups.names, none.alias("plays"), "users")
     )
+    return both.groupBy(*groups.names).agg(F.sum("plays").alias("plays"), F.sum("users").alias("users"))
 
 
 def weekly_plays_stream(
-    spark: SparkSession, landing: str, staged_songs: DataFrame, database: str, root: str,
-    max_files: int = 16,
+    spark: SparkSession, landing: str, staged_songs: DataFrame, root: str, max_files: int = 16
 ) -> DataFrame:
     """Keep the weekly engagement report current while log files stream in.
 
-    Each batch's fact rows are counted per (week, level) and its listeners
-    added to the state; the report is derived from the state after every
-    batch. Every start time has its own row in the time dimension, so the week
-    is taken from the start time directly.
+    Every start time has its own row in the time dimension, so the week is taken
+    from the start time directly.
     """
-    groups = ["week", "level"]
-    state = BatchState(
-        spark, database, "weekly_plays_state",
-        _count_state_schema(schemas.struct("week SMALLINT, level STRING")), f"{root}/weekly_state",
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        fact = star.build_songplays(stage_events(batch), staged_songs).withColumn(
-            "week", F.weekofyear("start_time").cast("smallint")
-        )
-        plays = fact.groupBy(*groups).agg(F.count("songplay_id").alias("plays"))
-        seen = fact.where(F.col("user_id").isNotNull()).select(*groups, "user_id").distinct()
-        state.update(batch_id, lambda current: _merge_counts(current, plays, seen, groups))
-
-    _run(
-        log_record_stream(spark, landing, max_files)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoints/weekly")
-    )
-    report = _report_from_counts(state.read(), groups, "count_songplays", "count_users")
-    ratio = F.when(
-        F.col("count_users") > 0,
-        (F.col("count_songplays").cast("decimal(20,0)") / F.col("count_users")).cast("bigint"),
+    fact = star.build_songplays(stage_events(log_record_stream(spark, landing, max_files)), staged_songs)
+    fact = fact.withColumn("week", F.weekofyear("start_time").cast("smallint"))
+    report = _count_stream(spark, fact, schemas.struct("week SMALLINT, level STRING"), F.col("songplay_id"), root)
+    ratio = F.when(F.col("users") > 0, F.expr("plays div users"))
+    return report.select(
+        "week", "level", F.col("plays").alias("count_songplays"), F.col("users").alias("count_users"),
+        ratio.alias("songplay_per_user"),
     )
-    return report.select(*groups, "count_songplays", "count_users", ratio.alias("songplay_per_user"))
 
 
-def plays_per_minute_stream(
-    spark: SparkSession, landing: str, database: str, root: str, max_files: int = 16
-) -> DataFrame:
+def plays_per_minute_stream(spark: SparkSession, landing: str, root: str, max_files: int = 16) -> DataFrame:
     """Plays and distinct listeners per whole UTC minute of event time and
     level; late records count in their own minute whenever they arrive."""
-    groups = ["window_start", "level"]
-    state = BatchState(
-        spark, database, "minute_plays_state",
-        _count_state_schema(schemas.struct("window_start TIMESTAMP_NTZ, level STRING")),
-        f"{root}/minute_state",
+    plays = (
+        stage_events(log_record_stream(spark, landing, max_files))
+        .where(F.col("page") == star.PLAY_PAGE)
+        .withColumn("window_start", minute_floor(epoch_ms_to_start_time("ts")))
+        .withColumnRenamed("userId", "user_id")
     )
+    return _count_stream(spark, plays, schemas.struct("window_start TIMESTAMP_NTZ, level STRING"), F.lit(1), root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        plays_only = stage_events(batch).where(F.col("page") == star.PLAY_PAGE).withColumn(
-            "window_start", minute_floor(epoch_ms_to_start_time("ts"))
-        )
-        plays = plays_only.groupBy(*groups).agg(F.count(F.lit(1)).alias("plays"))
-        seen = (
-            plays_only.where(F.col("userId").isNotNull())
-            .select(*groups, F.col("userId").alias("user_id"))
-            .distinct()
-        )
-        state.update(batch_id, lambda current: _merge_counts(current, plays, seen, groups))
 
-    _run(
-        log_record_stream(spark, landing, max_files)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoints/minutes")
-    )
-    return _report_from_counts(state.read(), groups, "plays", "users")
+def user_level_upserts_stream(spark: SparkSession, landing: str, root: str, max_files: int = 16) -> DataFrame:
+    """One row per listener with the attributes of its last record, kept current by each batch.
 
-
-def user_level_upserts_stream(
-    spark: SparkSession, landing: str, database: str, root: str, max_files: int = 16
-) -> DataFrame:
-    """Upsert each batch of log records into the one-row-per-listener table."""
-    state = BatchState(spark, database, "dim_users_latest", USER_STATE, f"{root}/users_state")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_events(batch)
-        state.update(batch_id, lambda current: listeners.merge_latest_users(current, staged))
-
-    _run(
-        log_record_stream(spark, landing, max_files)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", f"{root}/_checkpoints/users")
-    )
-    return state.read().select(*listeners.USER_STATE_COLUMNS)
+    The state store holds that record, so an earlier one that arrives late changes
+    nothing. A batch adds the listeners that it replaces or inserts.
+    """
+    users = Changes(spark, f"{root}/users", USER_STATE)
+    latest = listeners.merge_latest_users(None, stage_events(log_record_stream(spark, landing, max_files)))
+    with _remembering(spark):
+        query = (
+            latest.writeStream.outputMode("update")
+            .foreachBatch(users.write)
+            .option("checkpointLocation", f"{root}/_checkpoints/users")
+            .trigger(availableNow=True)
+            .start()
+        )
+    query.awaitTermination()
+    columns = [name for name in USER_STATE.names if name != "user_id"]
+    newest = users.read().groupBy("user_id").agg(F.max_by(F.struct(*columns), "batch").alias("r"))
+    return newest.select("user_id", "r.*").select(*listeners.USER_STATE_COLUMNS)
 
 
 SESSION_STATE = StructType(
