@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from playmart.functions.numbers import truncate_decimal
+from playmart.functions.text import one_blank
 from playmart.operators.components import connected_components
 
 
@@ -31,8 +32,7 @@ def _nfc_casefold(texts: pd.Series) -> pd.Series:
 
 def normalized(text: Column) -> Column:
     """NFC, case folding, trimming and inner white space collapsed to one blank."""
-    folded = _nfc_casefold(text)
-    return F.trim(F.regexp_replace(folded, r"\s+", " "))
+    return one_blank(_nfc_casefold(text))
 
 
 def _normalize_distinct(df: DataFrame, column: str) -> DataFrame:

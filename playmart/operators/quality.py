@@ -297,3 +297,25 @@ def hot_join_keys(events: DataFrame, songs: DataFrame, k: int = 50) -> DataFrame
         )
         .limit(k)
     )
+
+
+def quarantine_summary(lines: DataFrame, docs: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Rejected log lines and song files per delivery day (UTC) and reason.
+
+    `lines` and `docs` are the quarantine tables, `deliveries` has a `delivered_ts`
+    per `file_path`. Files without one have no day.
+    """
+    per_file = [
+        table.groupBy("file_path", "reason").agg(
+            F.sum(F.lit(kind == "lines").cast("int")).alias("rejected_lines"),
+            F.sum(F.lit(kind == "docs").cast("int")).alias("rejected_files"),
+        )
+        for kind, table in (("lines", lines), ("docs", docs))
+    ]
+    days = deliveries.groupBy("file_path").agg(utc_date_from_ms(F.min("delivered_ts")).alias("delivery_day"))
+    return (
+        per_file[0].unionByName(per_file[1])
+        .join(days, "file_path", "left")
+        .groupBy("delivery_day", "reason")
+        .agg(F.sum("rejected_lines").alias("rejected_lines"), F.sum("rejected_files").alias("rejected_files"))
+    )

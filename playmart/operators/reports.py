@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,15 +84,17 @@ def top_artists(songplays: DataFrame, artists: DataFrame, k: int = 10) -> DataFr
 
 
 def combine_reports(named: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack small reports into one (report, row_json) table for printing or storing.
+    """Stack small reports into one table for printing or storing: `report`, `rank`
+    (the row's place in its report, from 1) and `row_json` with all its fields.
 
     Only for reports of bounded size (the audit, the weekly report, a top-k).
     """
     parts = [
         df.select(
             F.lit(name).alias("report"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
-        )
+            F.monotonically_increasing_id().alias("_at"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"),
+        ).select("report", F.row_number().over(Window.partitionBy("report").orderBy("_at")).alias("rank"), "row_json")
         for name, df in named.items()
     ]
     return reduce(DataFrame.unionByName, parts)

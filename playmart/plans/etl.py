@@ -94,13 +94,28 @@ def load_song_docs_strict(warehouse: Warehouse, docs: DataFrame) -> None:
     _strict_append(warehouse, raw_json.strict_song_rows(docs), "staging_songs")
 
 
+def load_log_folder(warehouse: Warehouse, logs: str, mapping_file: str) -> None:
+    """Stage the JSON lines of all files of a folder, at any depth, through the mapping
+    file's paths. A bad line leaves staging_events unchanged (`LoadRejected`)."""
+    spark = warehouse.spark
+    load_log_lines_strict(warehouse, json_files.log_lines(spark, logs), json_files.path_mapping_file(spark, mapping_file))
+
+
 def load_json_files(warehouse: Warehouse, logs: str, mapping_file: str, songs: str) -> None:
     """Stage the JSON files of two folders, at any depth: log lines through the
     mapping file's paths, song files by key name. A bad file leaves its table
     unchanged (`LoadRejected`)."""
-    spark = warehouse.spark
-    load_log_lines_strict(warehouse, json_files.log_lines(spark, logs), json_files.path_mapping_file(spark, mapping_file))
-    load_song_docs_strict(warehouse, json_files.song_docs(spark, songs))
+    load_log_folder(warehouse, logs, mapping_file)
+    load_song_docs_strict(warehouse, json_files.song_docs(warehouse.spark, songs))
+
+
+def run_from_folders(warehouse: Warehouse, logs: str, mapping_file: str, songs: str) -> dict[str, DataFrame]:
+    """The full run from JSON files: reset, stage both folders, build the star, and
+    return the reports over the stored tables."""
+    reset(warehouse)
+    load_json_files(warehouse, logs, mapping_file, songs)
+    build_star(warehouse)
+    return run_reports(warehouse)
 
 
 def stage_log_lines(

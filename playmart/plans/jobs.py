@@ -17,12 +17,15 @@ from playmart.operators import (
     activity,
     approx,
     clusters,
+    drifted,
     listeners,
     propensity,
     quality,
     related,
     reports,
+    retention,
     star,
+    unique_star,
 )
 from playmart.plans import etl, maintenance
 from playmart.plans.warehouse import Warehouse
@@ -154,6 +157,17 @@ def etl_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run_reports(warehouse)["weekly_plays_by_level"]
 
 
+def etl_unique_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the star with unique ids and returns its fact table."""
+    warehouse = Warehouse.fresh(spark, "unique_star")
+    warehouse.reset()
+    for name, rows in unique_star.build_unique_star(
+        read_table(spark, data_dir, "listen_events"), staged_songs(spark, data_dir)
+    ).items():
+        warehouse.append(rows, name)
+    return warehouse.table("fct_songplays")
+
+
 def load_twice_without_reset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark, "twice")
     etl.reset(warehouse)
@@ -243,6 +257,15 @@ def quarantine_bad_song_docs_job(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.table("quarantine_song_docs")
 
 
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines and files per delivery day and reason."""
+    return quality.quarantine_summary(
+        quarantine_bad_log_lines_job(spark, data_dir),
+        quarantine_bad_song_docs_job(spark, data_dir),
+        read_table(spark, data_dir, "raw_deliveries"),
+    )
+
+
 LOG_PREFIX = "log_data/"
 
 
@@ -570,7 +593,19 @@ def listener_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_conversion_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return propensity.style_conversion_drivers(staged_events(spark, data_dir))
+    """Genres that lead free listeners to convert to paid, at equal listening volume."""
+    return propensity.genre_conversion_drivers(
+        staged_events(spark, data_dir), staged_songs(spark, data_dir), read_table(spark, data_dir, "song_genres")
+    )
+
+
+def weekly_retention_by_signup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.weekly_retention(staged_events(spark, data_dir))
+
+
+def recover_drifted_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Played songs that miss the catalog only by case, white space or accent form."""
+    return drifted.recover_drifted_matches(staged_events(spark, data_dir), staged_songs(spark, data_dir))
 
 
 # Companion reports ----------------------------------------------------------------------

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions.numbers import double_to_plain_text, wide_decimal
 from playmart.operators.clusters import artist_identity_clusters
-from playmart.operators.propensity import title_style
 from playmart.operators.reports import artist_level_plays
 from playmart.sources import raw_json
 from playmart.streaming.jobs import dedup_stream
@@ -45,9 +44,11 @@ def test_long_chains_of_shared_names_are_one_cluster(spark):
     assert {(r.cluster_id, r.cluster_size) for r in found.collect()} == {("AR0000", 200), ("AR9999", 1)}
 
 
-def test_styles_of_any_length_are_read(spark):
-    songs = spark.createDataFrame([("Song (a very long acoustic live version)",), ("Song",)], "song string")
-    assert [r[0] for r in songs.select(title_style()).collect()] == ["a very long acoustic live version", "original"]
+def test_names_with_unusual_blanks_are_one_artist(spark):
+    names = ["Foo Bar", "Foo\u00a0Bar", "foo\u3000 bar\u2003", "FooBar"]
+    songs = [(f"AR{i}", name, f"song {i}", 1.0 + i) for i, name in enumerate(names)]
+    found = artist_identity_clusters(spark.createDataFrame(songs, "artist_id string, artist_name string, title string, duration double"))
+    assert {r.artist_id: r.cluster_id for r in found.collect()} == {"AR0": "AR0", "AR1": "AR0", "AR2": "AR0", "AR3": "AR3"}
 
 
 def test_plays_are_counted_before_they_meet_the_artists(spark):
