@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     ByteType,
     DataType,
     DecimalType,
+    DoubleType,
+    FloatType,
     IntegerType,
     LongType,
     NumericType,
@@ -39,6 +41,10 @@ _INTEGER_RANGES = {
 }
 
 
+_INTEGERS = tuple(_INTEGER_RANGES)
+_PLAIN_INTEGER = r"^-?(0|[1-9][0-9]{0,17})$"
+
+
 @dataclass(frozen=True)
 class Coerced:
     """A coerced value and whether the source value failed to take the type."""
@@ -69,13 +75,34 @@ def wide_number(value: Column, source_type: DataType) -> tuple[Column, Column]:
     return F.lit(None).cast(WIDE_DECIMAL), value.isNotNull()
 
 
+def whole_number(value: Column, source_type: DataType) -> tuple[Column, Column]:
+    """A value as BIGINT, and whether it isn't a whole number of that range.
+
+    Plain integers are cast; only unusual forms (1.7e12, 5.0, very large numbers) go
+    through a wide decimal.
+    """
+    if isinstance(source_type, _INTEGERS):
+        return value.cast("bigint"), F.lit(False)
+    number, _ = wide_number(value, source_type)
+    cut = number.try_cast("bigint")
+    whole = F.coalesce(cut == number, F.lit(False))
+    given = value.isNotNull()
+    if isinstance(source_type, StringType):
+        plain, given = value.rlike(_PLAIN_INTEGER), given & (value != "")
+    elif isinstance(source_type, (FloatType, DoubleType)):
+        plain = (F.abs(value) < float(1 << 53)) & (value == F.floor(value))
+    else:
+        plain = F.lit(False)
+    plain = F.coalesce(plain, F.lit(False))
+    return F.when(plain, value.try_cast("bigint")).when(whole, cut), given & ~plain & ~whole
+
+
 def to_integer(number: Column, target: DataType) -> Coerced:
-    """Narrow a wide decimal to an integer type; fractions and overflow are bad."""
-    lo, hi = _INTEGER_RANGES[type(target)]
-    ok = (number == F.floor(number)) & (number >= F.lit(lo)) & (number <= F.lit(hi))
-    bad = number.isNotNull() & ~ok
-    value = F.when(ok, number.cast(target.simpleString()))
-    return Coerced(value, F.coalesce(bad, F.lit(False)))
+    """Narrow a BIGINT to an integer type; what doesn't fit is bad."""
+    if isinstance(target, LongType):
+        return Coerced(number, F.lit(False))
+    fits = number.between(*_INTEGER_RANGES[type(target)])
+    return Coerced(F.when(fits, number.cast(target.simpleString())), F.coalesce(~fits, F.lit(False)))
 
 
 def to_decimal(number: Column, target: DecimalType) -> Coerced:
@@ -88,13 +115,19 @@ def to_decimal(number: Column, target: DecimalType) -> Coerced:
     return Coerced(value, F.coalesce(bad, F.lit(False)))
 
 
+def number_for(value: Column, source_type: DataType, target: DataType) -> tuple[Column, Column]:
+    """The number that `narrow` takes for a numeric target, and whether the value is none."""
+    return (wide_number if isinstance(target, DecimalType) else whole_number)(value, source_type)
+
+
+def narrow(number: Column, target: DataType) -> Coerced:
+    return (to_decimal if isinstance(target, DecimalType) else to_integer)(number, target)
+
+
 def coerce_column(value: Column, source_type: DataType, target: DataType) -> Coerced:
     """Coerce one loaded value of `source_type` to the staging `target` type."""
     if isinstance(target, StringType):
         return Coerced(value.cast("string"), F.lit(False))
-    number, parse_bad = wide_number(value, source_type)
-    if isinstance(target, DecimalType):
-        narrowed = to_decimal(number, target)
-    else:
-        narrowed = to_integer(number, target)
+    number, parse_bad = number_for(value, source_type, target)
+    narrowed = narrow(number, target)
     return Coerced(narrowed.value, parse_bad | narrowed.bad)

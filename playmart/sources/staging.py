@@ -13,11 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from playmart import schemas
 from playmart.functions.numbers import double_to_plain_text, fail_if
-from playmart.sources.coerce import to_decimal, to_integer, wide_number
+from playmart.sources.coerce import narrow, number_for
 
 
 def coerce_to_schema(
@@ -29,9 +29,8 @@ def coerce_to_schema(
     """Coerced value (named as the target column) and bad-value flag
     (`<column>__bad`) for every field of `target`, plus the `keep` columns.
 
-    Runs as two projections: the first parses every numeric value once into a
-    wide decimal, the second narrows it and flags bad values. Keeping the
-    parse in its own projection stops it from being repeated inside every
+    Runs as two projections: the first parses every numeric value once, the
+    second narrows it and flags bad values. Keeping the parse in its own projection stops it from being repeated inside every
     check, which keeps the generated code small. Missing source columns load
     as NULL.
     """
@@ -50,14 +49,9 @@ def coerce_to_schema(
             first.append(F.col(name).cast("string").alias(f"{name}__raw"))
             second += [F.col(f"{name}__raw").alias(name), F.lit(False).alias(f"{name}__bad")]
         else:
-            number, parse_bad = wide_number(F.col(name), present[name])
+            number, parse_bad = number_for(F.col(name), present[name], field.dataType)
             first += [number.alias(f"{name}__number"), parse_bad.alias(f"{name}__parse_bad")]
-            num = F.col(f"{name}__number")
-            narrowed = (
-                to_decimal(num, field.dataType)
-                if isinstance(field.dataType, DecimalType)
-                else to_integer(num, field.dataType)
-            )
+            narrowed = narrow(F.col(f"{name}__number"), field.dataType)
             second += [
                 narrowed.value.alias(name),
                 (F.col(f"{name}__parse_bad") | narrowed.bad).alias(f"{name}__bad"),
