@@ -16,6 +16,7 @@ from playmart import schemas
 from playmart.operators import (
     activity,
     approx,
+    artist_profiles,
     clusters,
     drifted,
     listeners,
@@ -26,6 +27,7 @@ from playmart.operators import (
     retention,
     star,
     unique_star,
+    upgrades,
 )
 from playmart.plans import etl, maintenance
 from playmart.plans.warehouse import Warehouse
@@ -581,6 +583,21 @@ def artist_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFram
     return clusters.artist_identity_clusters(read_table(spark, data_dir, "song_catalog"))
 
 
+def artist_genre_popularity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog artist's main genre and how many listeners and plays it has."""
+    return artist_profiles.artist_genre_popularity(
+        staged_events(spark, data_dir), staged_songs(spark, data_dir), read_table(spark, data_dir, "song_genres")
+    )
+
+
+def paid_artist_breakdown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lies behind each artist's plays by paid listeners."""
+    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    return artist_profiles.paid_artist_breakdown(
+        events, star.build_songplays(events, songs), songs, star.build_artists(songs)
+    )
+
+
 # Listener models ------------------------------------------------------------------------
 
 
@@ -603,6 +620,16 @@ def weekly_retention_by_signup_job(spark: SparkSession, data_dir: str) -> DataFr
     return retention.weekly_retention(staged_events(spark, data_dir))
 
 
+def listening_around_upgrade_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per listener in each week before and after the upgrade to paid."""
+    return upgrades.listening_around_upgrade(staged_events(spark, data_dir))
+
+
+def shared_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners who play music in several sessions at the same time."""
+    return upgrades.shared_accounts(staged_events(spark, data_dir))
+
+
 def recover_drifted_matches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played songs that miss the catalog only by case, white space or accent form."""
     return drifted.recover_drifted_matches(staged_events(spark, data_dir), staged_songs(spark, data_dir))

@@ -1,6 +1,7 @@
 """Reports with hand-written or planted results. All records are made up for the tests."""
 
 import datetime
+import decimal
 import json
 import random
 from collections import Counter
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.operators import drifted, propensity, quality, reports, retention, unique_star
+from playmart.operators import artist_profiles, drifted, propensity, quality, reports, retention, star, unique_star, upgrades
 from playmart.sources.staging import stage_events, stage_songs
 
 DAY = 86_400_000
@@ -145,3 +146,62 @@ def test_stacked_reports_keep_their_order_and_empty_fields(spark):
     by_rank = {(row.report, row["rank"]): json.loads(row.row_json) for row in found}
     assert [by_rank["down", i]["n"] for i in range(1, 6)] == [4, 3, 2, 1, 0]
     assert by_rank["up", 3] == {"n": 2, "t": None}
+
+
+def test_time_shared_by_sessions_counts_each_moment_once(spark):
+    hour = upgrades.HOUR_MS
+    play = {"page": "NextSong"}
+    heard = [  # listener, session, start, seconds
+        (1, 1, hour - 60_000, 120), (1, 2, hour - 30_000, 60), (1, 3, hour + 10_000, 100),  # across a full hour
+        (1, 1, hour - 60_000, 120),  # delivered twice
+        (2, 1, 0, 10), (2, 2, 10_000, 10),  # only touch
+        (3, 1, 0, 100), (3, 1, 50_000, 100),  # one session, song skipped
+        (4, 7, -5_000, 10), (4, 8, -1_000, 3 * 3600),  # before 1970, and for hours
+        (5, 1, 0, 10), (6, 1, 0, 10),  # two listeners, one session number
+        (7, 1, 0, 0), (7, 2, 0, None), (None, 1, 0, 9), (None, 2, 0, 9),
+    ]
+    events = [
+        play | {"userId": u, "sessionId": s, "ts": ts, "length": None if n is None else decimal.Decimal(n)} for u, s, ts, n in heard
+    ]
+    # Listener 1: sessions 1 and 2 for 60 s, 1 and 3 go on for 30 s after that, all three for 20 s.
+    assert sorted(map(tuple, upgrades.shared_accounts(staged(spark, events)).collect())) == [(1, 3, 90_000), (4, 2, 6_000)]
+    assert upgrades.shared_accounts(staged(spark, [])).count() == 0
+
+
+def test_weeks_around_an_upgrade_count_only_if_the_log_covers_them(spark):
+    week = upgrades.WEEK_MS
+    play = {"page": "NextSong", "sessionId": 1}
+    events = [
+        play | {"userId": 1, "ts": 0, "level": "free"},
+        play | {"userId": 1, "ts": week - 1, "level": "free"},
+        play | {"userId": 1, "ts": week, "level": "paid"},
+        play | {"userId": 1, "ts": 2 * week - 1, "level": "free"},
+        play | {"userId": 2, "ts": week + 4, "level": "free"},
+        {"userId": 2, "ts": week + 5, "level": "paid", "page": "Home", "sessionId": 2},
+        play | {"userId": 2, "ts": 2 * week + 5, "level": "paid"},
+        {"userId": 3, "ts": 3 * week + 3, "level": "free", "page": "Home"},
+    ]
+    assert sorted(map(tuple, upgrades.listening_around_upgrade(staged(spark, events)).collect())) == [
+        (-1, 2, 2, 3, 1.5), (0, 2, 1, 2, 1.0), (1, 1, 0, 0, 0.0),
+    ]
+
+
+def test_artist_profiles_count_a_play_once(spark):
+    songs = catalog(spark, [
+        ("Ann", "One", "S1", "A"), ("Ann", "One", "S2", "A"), ("Ann", "One", "S2", "A"), ("Ann", "Two", "S3", "A"),
+        ("Ann", "One", "S4", "B"), ("Cy", "Quiet", "S5", "C"),
+    ])
+    genres = spark.createDataFrame(
+        [("S1", "ROCK "), ("S2", "jazz"), ("S3", "rock"), ("S4", " "), ("S5", None)], "song_id string, genre string"
+    )
+    play = {"page": "NextSong", "artist": "Ann", "song": "One", "sessionId": 1, "ts": 5}
+    events = staged(spark, [
+        play | {"userId": 1, "level": "paid"}, play | {"userId": 1, "level": "paid"}, play | {"userId": 2, "level": "paid"},
+        play | {"userId": None, "level": "free"}, play | {"userId": 2, "level": "paid", "song": "Two"}, play | {"page": "Home", "userId": 3},
+    ])
+    assert sorted(map(tuple, artist_profiles.artist_genre_popularity(events, songs, genres).collect())) == [
+        ("A", "rock", 5, 2, 1), ("B", None, 4, 2, 1), ("C", None, 0, 0, 3),
+    ]
+    artists = songs.select("artist_id", "artist_name").distinct()
+    breakdown = artist_profiles.paid_artist_breakdown(events, star.build_songplays(events, songs), songs, artists)
+    assert list(map(tuple, breakdown.collect())) == [("Ann", 13, 4, 2, 2, 1.0, None)]

@@ -31,7 +31,8 @@ def test_job_matches_reference(spark, small_dir, name):
 @pytest.mark.parametrize(
     "name",
     ["fct_songplays", "dim_users", "dim_artists", "dim_time", "weekly_plays_by_level",
-     "duplicate_log_records", "level_transitions", "sessionize_by_inactivity"],
+     "duplicate_log_records", "level_transitions", "sessionize_by_inactivity",
+     "artist_genre_popularity", "paid_artist_breakdown", "listening_around_upgrade", "shared_accounts"],
 )
 def test_job_matches_reference_on_odd_rows(spark, odd_dir, name):
     got = rows(getattr(jobs, f"{name}_job")(spark, odd_dir))
