@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
 
 def int_div(c: Column | str, divisor: int) -> Column:
     """Integer division truncated toward zero (SQL `a div b`), exact for any BIGINT."""
-    return (_col(c).cast("decimal(20,0)") / F.lit(divisor)).cast("bigint")
+    return F.call_function("div", _col(c).cast("bigint"), F.lit(divisor))
 
 
 def epoch_ms_to_start_time(ts_ms: Column | str) -> Column:

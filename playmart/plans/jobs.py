@@ -22,6 +22,7 @@ from playmart.operators import (
     listeners,
     propensity,
     quality,
+    recommendations,
     related,
     reports,
     retention,
@@ -620,6 +621,12 @@ def weekly_retention_by_signup_job(spark: SparkSession, data_dir: str) -> DataFr
     return retention.weekly_retention(staged_events(spark, data_dir))
 
 
+def recommend_songs_job(spark: SparkSession, data_dir: str, before: str = "2026-01-01") -> DataFrame:
+    """Ten songs for each listener that it hadn't played before a day; later plays are left out, to judge the result by."""
+    plays = star.build_songplays(staged_events(spark, data_dir), staged_songs(spark, data_dir))
+    return recommendations.recommend_songs(plays.where(F.col("start_time") < F.lit(before).cast("timestamp_ntz")))
+
+
 def listening_around_upgrade_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per listener in each week before and after the upgrade to paid."""
     return upgrades.listening_around_upgrade(staged_events(spark, data_dir))
