@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import epoch_ms_to_start_time, int_div, iso_week_year
+from playmart.operators.hot_keys import join_in_parts
 from playmart.operators.reports import artist_level_plays
 from playmart.operators.star import PLAY_PAGE
 
@@ -200,7 +201,7 @@ def cancelled_listeners(events: DataFrame) -> DataFrame:
     )
     plays = known.where(is_play()).select("userId", F.col("ts").alias("play_ts"))
     before = (
-        plays.join(cancels.select("userId", "cancelled_ts"), "userId", "inner")
+        join_in_parts(plays, cancels.select("userId", "cancelled_ts"), "userId")
         .where(F.col("play_ts") < F.col("cancelled_ts"))
         .groupBy("userId")
         .agg(F.count(F.lit(1)).alias("plays_before"))

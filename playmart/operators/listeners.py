@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import int_div
+from playmart.operators.hot_keys import join_in_parts
 from playmart.operators.star import PLAY_PAGE
 
 # Default chunk of the time line in milliseconds (one hour): small enough that
@@ -131,7 +132,7 @@ def paid_conversions(events: DataFrame, chunk_ms: int = DEFAULT_CHUNK_MS) -> Dat
         F.col("userId").alias("user_id"), F.col("ts").alias("play_ts")
     )
     before = (
-        free_plays.join(converted, "user_id", "inner")
+        join_in_parts(free_plays, converted, "user_id")
         .where(F.col("play_ts") < F.col("converted_ts"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("free_plays_before"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.hot_keys import join_in_parts
 from playmart.operators.listeners import paid_conversions
 from playmart.operators.star import PLAY_PAGE
 
 WEEK_MS = 604_800_000
 HOUR_MS = 3_600_000
-_PARTS = 32
 
 
 def _floor_div(value: Column, unit: int) -> Column:
@@ -37,19 +37,15 @@ def listening_around_upgrade(events: DataFrame) -> DataFrame:
         .groupBy("week")
         .agg(F.count(F.lit(1)).alias("listeners"))
     )
-    # Each listener's plays are dealt over several parts, so that a heavy one doesn't fill a task.
     plays = events.where((F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull()).select(
-        F.col("userId").alias("user_id"), "ts", F.pmod(F.xxhash64("ts"), F.lit(_PARTS)).alias("part")
+        F.col("userId").alias("user_id"), "ts"
     )
-    parts = observed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_PARTS - 1).cast("bigint"))))
     active = (
-        plays.join(parts, ["user_id", "part"])
+        join_in_parts(plays, observed, "user_id")
         .withColumn("week", _floor_div(F.col("ts") - upgraded_at, WEEK_MS))
         .where("week between from_week and to_week")
-        .groupBy("user_id", "part", "week")
+        .groupBy("user_id", "week")
         .agg(F.count(F.lit(1)).alias("plays"))
-        .groupBy("week", "user_id")
-        .agg(F.sum("plays").alias("plays"))
         .groupBy("week")
         .agg(F.count(F.lit(1)).alias("active_listeners"), F.sum("plays").alias("plays"))
     )
