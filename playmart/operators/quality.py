@@ -41,13 +41,13 @@ def unmatched_plays_by_song(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     A left anti join against the catalog keys: a NULL artist or song never
     matches and forms its own group; case or accent variants stay separate.
+    Plays are counted before the join, so a hot song meets the catalog as one row.
     """
-    plays = events.where(F.col("page") == PLAY_PAGE).select("artist", "song", "userId")
-    keys = songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"))
-    unmatched = plays.join(keys, ["artist", "song"], "left_anti")
-    return unmatched.groupBy("artist", "song").agg(
+    plays = events.where(F.col("page") == PLAY_PAGE).groupBy("artist", "song").agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("userId").alias("users")
     )
+    keys = songs.select(F.col("artist_name").alias("artist"), F.col("title").alias("song"))
+    return plays.join(keys, ["artist", "song"], "left_anti")
 
 
 def song_match_fanout(events: DataFrame, songs: DataFrame) -> DataFrame:

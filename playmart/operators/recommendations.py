@@ -28,7 +28,8 @@ def listener_tastes(heard: DataFrame, tastes: int = TASTES) -> DataFrame:
     placed = Normalizer(inputCol="factors", outputCol="place").transform(
         model.userFactors.select(F.col("id").alias("user_id"), array_to_vector("features").alias("factors"))
     ).select("user_id", "place").checkpoint()
-    groups = KMeans(featuresCol="place", predictionCol="taste", k=tastes, seed=_SEED).fit(placed)
+    # By row, k-means also takes fewer different listeners than groups.
+    groups = KMeans(featuresCol="place", predictionCol="taste", k=tastes, seed=_SEED, solver="row").fit(placed)
     return groups.transform(placed).select("user_id", "taste")
 
 

@@ -27,3 +27,9 @@ def test_listeners_who_know_nearly_all_songs_get_the_rest(spark):
     songs = {user: sorted(row.song_id for row in found if row.user_id == user) for user in (1, 2, 3)}
     assert songs[1] == [] and songs[2] == ["s09", "s10", "s11"] and len(songs[3]) == 10 and "s11" not in songs[3]
     assert recommend_songs(spark.createDataFrame([], "user_id int, song_id string")).count() == 0
+
+
+def test_fewer_listeners_than_tastes(spark):
+    plays = [(user, f"s{(user * 7 + n) % 30:02}") for user in range(12) for n in range(10)]
+    found = recommend_songs(spark.createDataFrame(plays, "user_id int, song_id string")).collect()
+    assert len(found) == 120 and not set(plays) & {(row.user_id, row.song_id) for row in found}
