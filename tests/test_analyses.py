@@ -205,3 +205,11 @@ def test_artist_profiles_count_a_play_once(spark):
     artists = songs.select("artist_id", "artist_name").distinct()
     breakdown = artist_profiles.paid_artist_breakdown(events, star.build_songplays(events, songs), songs, artists)
     assert list(map(tuple, breakdown.collect())) == [("Ann", 13, 4, 2, 2, 1.0, None)]
+
+
+def test_segments_of_fewer_listeners_than_segments(spark):
+    events = [
+        {"userId": user, "sessionId": user, "ts": n * 1000, "itemInSession": n, "level": "free", "page": "NextSong"}
+        for user in (1, 2, 3) for n in range(4 * user)
+    ]
+    assert sum(row.listeners for row in propensity.listener_segments(staged(spark, events)).collect()) == 3
