@@ -13,7 +13,8 @@ def join_in_parts(rows: DataFrame, facts: DataFrame, key: str, parts: int = PART
 
     Each key's rows are dealt over `parts` parts by their content, and its fact goes to
     each of them. So one heavy listener doesn't fill a task, also not in an aggregation
-    by the same key that follows: it combines the parts' partial results.
+    by the same key that follows: it combines the parts' partial results. All columns of
+    `rows` are read for this, so select the few that are needed first.
     """
     dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*(F.col(f"`{name}`") for name in rows.columns)), F.lit(parts)).cast("int"))
     copied = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
