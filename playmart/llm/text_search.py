@@ -1,12 +1,13 @@
 """Exact top-k search by BM25 over an index kept in shards.
 
-A shard holds, for each word, the texts with it, and the highest weight that the
-word reaches in the shard and in each block of texts. A query leaves out its most
-common words as long as their highest weights together stay below the k-th best
-score so far. Texts with none of its other words can't be among the best, and of
-the rest only those are scored in full whose block allows a better score
-(block-max WAND). Word and text counts are those of the whole corpus, so the best
-texts of all shards can be merged into the exact result.
+A shard holds, for each word, the texts with it. The weights of its most common
+words, which make up most of the entries, also stand in a table of all texts, with
+the highest weight in each block of texts. The other words are added up entry by
+entry. With what the common words reach at most in a text's block, this tells which
+texts can be among the k best so far, and only those are scored in full (block-max
+WAND). Many queries are handled at once, so a query costs little beyond its sums.
+Word and text counts are those of the whole corpus, so the best texts of all shards
+can be merged into the exact result.
 
 A task searches several shards with one batch of queries, and what it has found
 in one lets it leave out more in the next. Shards and batches lie in files of
@@ -35,6 +36,13 @@ K1, B = 1.2, 0.75
 BLOCK = 16
 SHARD_BYTES = 16 << 20
 SHARDS_PER_TASK = 8
+# Common words are in more than one of so many texts; their table has a bounded number of cells.
+COMMON = 16
+TABLE_CELLS = 1 << 22
+# Texts and entries that are added up at a time.
+STEP = 1 << 20
+# Single texts are looked up if fewer than one of so many are possible; else the whole table is multiplied.
+FEW = 128
 # Sums in another order differ in their last digits: scores that agree in so many decimals are equal.
 DECIMALS = 6
 FOUND = "query_id bigint, doc_id bigint, score double"
@@ -153,62 +161,62 @@ class Shard:
         self.starts = np.cumsum(self.sizes) - self.sizes
         times, length = parts["times"].astype(np.float64), parts["lengths"] / max(mean_length, 1e-9)
         self.weight = times * (K1 + 1) / (times + (K1 * (1 - B + B * length))[self.text])
-        word = np.repeat(np.arange(len(self.vocabulary)), self.sizes)
-        self.entry = word * len(self.keys) + self.text
-        # Highest weights: per word, and per word and block.
-        self.blocks = max(1, -(-len(self.keys) // BLOCK))
-        place = word * self.blocks + self.text // BLOCK
-        first = _changes(place)
-        self.block = place[first] % self.blocks
-        self.block_top = np.maximum.reduceat(self.weight, first) if len(first) else np.zeros(0)
-        self.block_starts = np.searchsorted(place[first], np.arange(len(self.vocabulary) + 1) * self.blocks)
-        self.top = np.maximum.reduceat(self.weight, self.starts) if len(first) else np.zeros(0)
-
-    def _scores(self, at: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-        """What some words add to each text's score."""
-        sizes = self.sizes[at]
-        entries = _ranges(self.starts[at], sizes)
-        return np.bincount(self.text[entries], self.weight[entries] * np.repeat(rarity, sizes), minlength=len(self.keys))
-
-    def _bounds(self, at: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-        """The most that some words can add to each text's score, by its block."""
-        sizes = self.block_starts[at + 1] - self.block_starts[at]
-        entries = _ranges(self.block_starts[at], sizes)
-        bound = np.bincount(self.block[entries], self.block_top[entries] * np.repeat(rarity, sizes), minlength=self.blocks)
-        return np.repeat(bound, BLOCK)[: len(self.keys)]
-
-    def search(self, words: np.ndarray, rarity: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of the k best texts with any of the words and a score of `least` or more."""
-        none = np.zeros(0, np.int64), np.zeros(0)
-        if not len(self.vocabulary):
-            return none
-        at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
-        here = self.vocabulary[at] == words
-        at, rarity = at[here], rarity[here]
-        order = np.argsort(-self.sizes[at])
-        at, rarity = at[order], rarity[order]
-        common = int(np.searchsorted(np.cumsum(rarity * self.top[at]), least))
-        if common == len(at):
-            return none
-        scores = self._scores(at[common:], rarity[common:])
-        if common:
-            at, rarity = at[:common], rarity[:common]
-            texts = np.flatnonzero((scores > 0) & (scores + self._bounds(at, rarity) >= least))
-            if 8 * len(texts) * common > self.sizes[at].sum():  # looking one entry up takes as long as adding several
-                scores = (scores + self._scores(at, rarity))[texts]
-            else:
-                wanted = (at * len(self.keys))[:, None] + texts
-                found = np.minimum(np.searchsorted(self.entry, wanted), len(self.entry) - 1)
-                scores = scores[texts] + rarity @ np.where(self.entry[found] == wanted, self.weight[found], 0.0)
+        # The most common words' weights as a table of all texts, with the highest weight in each block of texts.
+        n = len(self.keys)
+        common = np.flatnonzero(self.sizes > n / COMMON)
+        common = common[np.argsort(-self.sizes[common], kind="stable")][: TABLE_CELLS // max(n, 1)]
+        self.column = np.full(len(self.vocabulary), -1)
+        self.column[common] = np.arange(len(common))
+        self.table = np.zeros((n, len(common)))
+        entries = _ranges(self.starts[common], self.sizes[common])
+        self.table[self.text[entries], np.repeat(np.arange(len(common)), self.sizes[common])] = self.weight[entries]
+        self.block_top = np.maximum.reduceat(self.table, np.arange(0, n, BLOCK)) if n else self.table
+
+    def search(
+        self, first: np.ndarray, words: np.ndarray, rarity: np.ndarray, k: int, least: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Queries, positions and scores of texts, among them each query's k best that score its `least` or more.
+
+        The words of query i are those from first[i] to first[i + 1]."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(self.vocabulary):
+            at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
+            here = np.flatnonzero(self.vocabulary[at] == words)
+            query, at, rarity = np.repeat(np.arange(len(first) - 1), np.diff(first))[here], at[here], rarity[here]
+            rare = self.column[at] < 0
+            # As many queries at a time as have a bounded number of texts and entries to add up.
+            work = len(self.keys) + np.bincount(query[rare], self.sizes[at[rare]], minlength=len(first) - 1)
+            starts = _changes(np.cumsum(work) // STEP)
+            for a, b in zip(starts, np.append(starts[1:], len(work))):
+                mine = slice(*np.searchsorted(query, (a, b)))
+                asked, text, score = self._search(query[mine] - a, at[mine], rarity[mine], k, least[a:b])
+                found.append((asked + a, text, score))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def _search(self, query: np.ndarray, at: np.ndarray, rarity: np.ndarray, k: int, least: np.ndarray):
+        n, column = len(self.keys), self.column[at]
+        common, rare = column >= 0, column < 0
+        sizes = self.sizes[at[rare]]
+        entries = _ranges(self.starts[at[rare]], sizes)
+        place = np.repeat(query[rare] * n, sizes) + self.text[entries]
+        scores = np.bincount(place, self.weight[entries] * np.repeat(rarity[rare], sizes), minlength=len(least) * n)
+        scores = scores.reshape(len(least), n)
+        asked = np.zeros((len(least), self.table.shape[1]))
+        asked[query[common], column[common]] = rarity[common]
+        # Only texts whose block allows a score high enough are scored in full.
+        bound = np.repeat(asked @ self.block_top.T, BLOCK, axis=1)[:, :n]
+        possible = scores + bound >= least[:, None]
+        if np.count_nonzero(possible) * FEW < possible.size:
+            who, text = np.nonzero(possible)
+            score = scores[who, text] + np.einsum("ij,ij->i", asked[who], self.table[text])
         else:
-            texts = np.flatnonzero(scores)
-            scores = scores[texts]
-        if len(texts) > k:
-            least = max(least, np.partition(scores, -k)[-k] - 10.0**-DECIMALS)
-        good = np.flatnonzero(scores >= least)
-        texts, scores = texts[good], scores[good]
-        best = np.lexsort((self.keys[texts], self.has_key[texts], -scores.round(DECIMALS)))[:k]
-        return texts[best], scores[best]
+            scores += asked @ self.table.T
+            if n > k:
+                least = np.maximum(least, np.partition(scores, n - k, axis=1)[:, n - k] - 10.0**-DECIMALS)
+            who, text = np.nonzero(scores >= least[:, None])
+            score = scores[who, text]
+        good = (score > 0) & (score >= least[who])
+        return who[good], text[good], score[good]
 
 
 def _search(index: str, queries: str, mean_length: float, k: int):
@@ -218,12 +226,8 @@ def _search(index: str, queries: str, mean_length: float, k: int):
         least = np.zeros(len(first) - 1)
         for parts in shards:
             shard = Shard(_read(index, parts), mean_length)
-            found = [shard.search(words[a:b], rarity[a:b], k, s) for a, b, s in zip(first[:-1], first[1:], least)]
-            texts = np.concatenate([t for t, _ in found])
-            new = [
-                np.repeat(np.arange(len(found)), [len(t) for t, _ in found]), np.concatenate([s for _, s in found]),
-                shard.has_key[texts], shard.keys[texts],
-            ]
+            query, texts, score = shard.search(first, words, rarity, k, least)
+            new = [query, score, shard.has_key[texts], shard.keys[texts]]
             query, score, has_key, key = (np.concatenate(x) for x in zip(best, new))
             order = np.lexsort((key, has_key, -score.round(DECIMALS), query))
             starts = _changes(query[order])

@@ -1,9 +1,13 @@
+import io
 import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from playmart.llm import text_search
 from playmart.llm.text_search import B, K1, search
 from tests.llm.test_text_arrays import WORD, lower
 
@@ -54,3 +58,20 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame(documents(), "doc_id long, text string")
     assert search(docs.limit(0), docs).count() == 0
     assert search(docs, docs.limit(0)).count() == 0
+
+
+def test_many_queries_are_searched_at_once(monkeypatch):
+    texts = pa.array([text for _, text in documents()])
+    data, words = text_search._pack(pa.array(range(len(texts))), texts)
+    shard = text_search.Shard(np.load(io.BytesIO(data)), words / len(texts))
+    text, hashes, _, _ = text_search._count_words(texts)
+    first = np.searchsorted(text, np.arange(len(texts) + 1))
+    steps, step = [], shard._search
+    monkeypatch.setattr(shard, "_search", lambda *args: steps.append(1) or step(*args))
+    query, found, score = shard.search(first, hashes, np.ones(len(hashes)), 3, np.zeros(len(texts)))
+    assert len(steps) < 10
+    # A least score leaves out only texts that score less.
+    least = np.full(len(texts), np.median(score))
+    some = shard.search(first, hashes, np.ones(len(hashes)), 3, least)
+    high = score >= least[0]
+    assert set(zip(*(x.tolist() for x in some[:2]))) == set(zip(query[high].tolist(), found[high].tolist()))
