@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from playmart.operators import propensity
 from playmart.plans import jobs
 from playmart.reference_sql import reference_sql
 
@@ -72,3 +73,7 @@ def test_conversion_scores_shape(spark, folder):
     if len(positives) >= 20 and len(negatives) >= 20:
         wins = sum((p > n) + 0.5 * (p == n) for p in positives for n in negatives)
         assert wins / (len(positives) * len(negatives)) >= 0.65
+
+
+def test_listeners_are_scored_without_reading_the_log_again(spark, folder):
+    assert propensity.conversion_scores(jobs.staged_events(spark, folder)).inputFiles() == []
