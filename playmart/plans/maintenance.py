@@ -314,6 +314,16 @@ def with_play_date(fact: DataFrame) -> DataFrame:
     return fact.withColumn("play_date", F.to_date("start_time"))
 
 
+def load_fact_by_day(spark: SparkSession, table: str, fact: DataFrame) -> None:
+    """Append fact rows to the table that `create_fact_by_day` made.
+
+    Rows are dealt out by date first. So a task sorts a bounded part of them by date,
+    however large the files are that they come from, and each date gets few files.
+    """
+    columns = [f.name for f in FACT_BY_DAY.fields]
+    with_play_date(fact).select(*columns).hint("rebalance", "play_date").write.insertInto(table)
+
+
 def replace_fact_day(spark: SparkSession, table: str, fact: DataFrame, day: str) -> None:
     """Recompute one play date's fact rows and overwrite exactly that partition."""
     rows = with_play_date(fact).where(F.col("play_date") == F.lit(day).cast("date"))

@@ -150,3 +150,14 @@ def test_latest_attributes_do_not_depend_on_the_order_of_equal_records(spark):
     one, two = (spark.createDataFrame([(1, name, "X", "F", "free", 5, 1, 1)], columns) for name in ("Ada", "Bea"))
     merge = listeners.merge_latest_users
     assert merge(merge(None, one), two).collect() == merge(merge(None, two), one).collect()
+
+
+def test_each_day_of_the_fact_gets_few_files(spark, records, songs):
+    warehouse = Warehouse.fresh(spark, "by_day")
+    table = maintenance.create_fact_by_day(spark, warehouse.database)
+    fact = star.build_songplays(stage_events(records.repartition(6)), stage_songs(songs))
+    maintenance.load_fact_by_day(spark, table, fact)
+    stored = spark.table(table)
+    files = stored.select("play_date", F.input_file_name()).distinct()
+    assert files.count() == stored.select("play_date").distinct().count()
+    assert same_multiset(rows(stored), rows(maintenance.with_play_date(fact)))
