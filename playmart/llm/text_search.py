@@ -200,7 +200,7 @@ class Shard:
         entries = _ranges(self.starts[at[rare]], sizes)
         place = np.repeat(query[rare] * n, sizes) + self.text[entries]
         scores = np.bincount(place, self.weight[entries] * np.repeat(rarity[rare], sizes), minlength=len(least) * n)
-        scores = scores.reshape(len(least), n)
+        scores = scores.astype(np.float64, copy=False).reshape(len(least), n)  # whole numbers if there is no entry
         asked = np.zeros((len(least), self.table.shape[1]))
         asked[query[common], column[common]] = rarity[common]
         # Only texts whose block allows a score high enough are scored in full.

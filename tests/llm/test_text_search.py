@@ -60,6 +60,15 @@ def test_empty_tables(spark):
     assert search(docs, docs.limit(0)).count() == 0
 
 
+def test_queries_of_common_words_only(spark):
+    rows = [(i, "every text says " + "this " * (i % 3)) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    wanted = scores(rows, rows[2][1])
+    found = search(docs, docs.where("doc_id = 2"), k=5).orderBy("rank").collect()
+    assert [r.score for r in found] == pytest.approx(sorted(wanted.values(), reverse=True)[:5])
+    assert [r.doc_id for r in found] == [2, 5, 8, 11, 14]
+
+
 def test_many_queries_are_searched_at_once(monkeypatch):
     texts = pa.array([text for _, text in documents()])
     data, words = text_search._pack(pa.array(range(len(texts))), texts)
