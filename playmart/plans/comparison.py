@@ -25,6 +25,7 @@ def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
     return (
         first.select(row, F.lit(1).alias("side"))
         .unionAll(second.select(row, F.lit(-1).alias("side")))
+        .repartition("row")  # most rows are single: counting before the shuffle would keep all that a task reads in memory
         .groupBy("row")
         .agg(F.sum("side").alias("surplus"))
         .where(surplus != 0)

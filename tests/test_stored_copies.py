@@ -89,3 +89,9 @@ def test_copies_differ_by_rows_and_their_repeats(spark, tmp_path):
         assert Counter({tuple(row["row"]): row.excess for row in written if row.found_in == copy}) == expected
     with pytest.raises(ValueError):
         comparison.differing_rows(empty, table(first))
+
+
+def test_rows_are_dealt_out_before_they_are_counted(spark):
+    table = spark.createDataFrame([(1, "a")], "x int, y string")
+    plan = comparison.differing_rows(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[-1]
