@@ -46,8 +46,11 @@ def related_artists(fact: DataFrame, k: int = 10, session_part: int = SESSION_PA
         lambda other: (other["artist_id"] != F.col("artist_id"))
         & (F.least(other["sessions"], F.col("sessions")) >= F.col("reached") * F.greatest(other["sessions"], F.col("sessions"))),
     )
+    # Many more pairs than rows leave this join, so adaptive execution mustn't merge its partitions by their size before it.
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
         placed.select("session_id", "artist_id", "sessions")
+        .repartition(tasks, "session_id")
         .join(parts, "session_id")
         .withColumn("reached", reached)
         .select("artist_id", "sessions", F.explode(possible).alias("other"))

@@ -41,3 +41,8 @@ def test_pairs_of_very_different_size_are_not_counted(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     partners = {tuple(r)[:3:2] for r in found.collect()}
     assert all("popular" not in pair or pair[0] == "popular" for pair in partners)
+
+
+def test_sessions_are_not_merged_into_few_tasks_before_pairs_are_made(spark):
+    frame = spark.createDataFrame([(1, "a"), (1, "b")], "session_id int, artist_id string")
+    assert "REPARTITION_BY_NUM" in related_artists(frame)._jdf.queryExecution().executedPlan().toString()
