@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,12 +96,33 @@ def _scan(column: pa.Array, earlier: pa.Array, windows: WindowSet) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, fields=list(_HITS))
 
 
-def _scan_for(shared: Broadcast):
-    @F.arrow_udf(HITS)
+def _without_runs(texts: pa.Array, found: pa.Array) -> pa.Array:
+    out = []
+    for text, hits in zip(texts, found.to_pylist()):
+        if not text.is_valid:
+            out.append(None)
+            continue
+        words, kept, at = Words(pa.array([text.as_py()], pa.string())), [], 0
+        raw = text.as_py().encode()
+        for run in hits["runs"]:
+            kept.append(raw[at : words.starts[run["first"]]])
+            at = words.ends[run["last"]]
+        out.append(b"\n".join([*kept, raw[at:]]).decode())
+    return pa.array(out, pa.string())
+
+
+def _scan_for(shared: Broadcast, cut: bool):
+    @F.arrow_udf(HITS[:-1] + ",rest:string>" if cut else HITS)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        return _scan(texts, earlier, shared.value)
+        found = _scan(texts, earlier, shared.value)
+        if not cut:
+            return found
+        hit = pc.greater(found.field("n_hit"), 0)
+        rest = _without_runs(pc.if_else(hit, texts, pa.scalar(None, texts.type)), found)
+        return pa.StructArray.from_arrays([*found.flatten(), rest], names=[*(field.name for field in _HITS), "rest"])
 
-    return scan
+    # Otherwise Spark copies the call into each filter on its result, and every copy takes a Python worker.
+    return scan.asNondeterministic()
 
 
 def _window_texts(size: int):
@@ -128,13 +150,16 @@ def find_contamination(
     window: int = 10,
     block_windows: int = 250_000,
     result: str = "contamination",
+    cut: bool = False,
 ) -> DataFrame:
     """Add what each text shares with the benchmark, as a struct column.
 
     An item's windows are all runs of `window` consecutive words; an item of
     fewer words is one window. The struct holds `n_words`; `n_hit`, the words
     inside any occurrence of a window; `runs`, their ranges as word positions
-    from 0; and `items`, the ids (as text, sorted) of the items that occur.
+    from 0; and `items`, the ids (as text, sorted) of the items that occur. With
+    `cut` it also holds `rest`, the text with a line break in place of each range,
+    or null if there are no hits.
 
     A null or empty text has no words and no hits. An item without words is
     never found; one without an id marks words but isn't listed. Repeated rows
@@ -157,27 +182,12 @@ def find_contamination(
     for block in range(blocks):
         mine = windows.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(WindowSet([(r[0], list(r[1])) for r in mine.collect()]))
-        docs = docs.withColumn(result, _scan_for(shared)(F.col(text), F.col(result)))
+        docs = docs.withColumn(result, _scan_for(shared, cut and block == blocks - 1)(F.col(text), F.col(result)))
         if blocks > 1:
             docs = docs.checkpoint()
     return docs
 
 
-def _without_runs(texts: pa.Array, found: pa.Array) -> pa.Array:
-    out = []
-    for text, hits in zip(texts, found.to_pylist()):
-        if not text.is_valid:
-            out.append(None)
-            continue
-        words, kept, at = Words(pa.array([text.as_py()], pa.string())), [], 0
-        raw = text.as_py().encode()
-        for run in hits["runs"]:
-            kept.append(raw[at : words.starts[run["first"]]])
-            at = words.ends[run["last"]]
-        out.append(b"\n".join([*kept, raw[at:]]).decode())
-    return pa.array(out, pa.string())
-
-
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, *, text: str = "text", keep_share: float = 0.5, **options
 ) -> DataFrame:
@@ -189,9 +199,7 @@ def remove_contamination(
     `find_contamination`.
     """
     result = options.setdefault("result", "_contamination")
-    found = find_contamination(docs, benchmark, text=text, **options)
+    found = find_contamination(docs, benchmark, text=text, cut=True, **options)
     n_words, n_hit = F.col(f"{result}.n_words"), F.col(f"{result}.n_hit")
     kept = found.where((n_hit == 0) | (n_words - n_hit >= keep_share * n_words))
-    # Only texts with a hit are sent to be cut.
-    cut = F.arrow_udf(_without_runs, "string")(F.when(n_hit > 0, F.col(text)), F.col(result))
-    return kept.withColumn(text, F.when(n_hit > 0, cut).otherwise(F.col(text))).select(*docs.columns)
+    return kept.withColumn(text, F.when(n_hit > 0, F.col(f"{result}.rest")).otherwise(F.col(text))).select(*docs.columns)

@@ -17,6 +17,7 @@ import numpy as np
 BLOCK = 1024
 PERCENTILE = 95
 HEAD = 7
+GROUP = 64  # blocks decoded at a time: what that takes beside the result doesn't grow with it
 
 
 def _bits(values: np.ndarray) -> np.ndarray:
@@ -75,9 +76,14 @@ def encode(values: np.ndarray) -> tuple[bytes, np.ndarray]:
 def decode(data: bytes, starts: np.ndarray) -> np.ndarray:
     """The values of the blocks that start at `starts` in `data`."""
     data, starts = np.frombuffer(data, dtype=np.uint8), np.asarray(starts, dtype=np.int64)
+    out = np.zeros((len(starts), BLOCK), dtype=np.uint32)
+    for first in range(0, len(starts), GROUP):
+        out[first : first + GROUP] = _decode(data, starts[first : first + GROUP])
+    return out.reshape(-1)
+
+
+def _decode(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     out = np.zeros((len(starts), BLOCK), dtype=np.uint64)
-    if not len(starts):
-        return out.reshape(-1).astype(np.uint32)
     heads = data[starts[:, None] + np.arange(HEAD)]
     least = np.ascontiguousarray(heads[:, :4]).view("<u4")[:, 0]
     widths, exceptions = heads[:, 4], np.ascontiguousarray(heads[:, 5:7]).view("<u2")[:, 0]
@@ -90,4 +96,4 @@ def decode(data: bytes, starts: np.ndarray) -> np.ndarray:
         at, n = starts[i] + HEAD + BLOCK * int(widths[i]) // 8, int(exceptions[i])
         places = data[at : at + 2 * n].view("<u2")
         out[i, places] |= data[at + 2 * n : at + 6 * n].view("<u4").astype(np.uint64) << np.uint64(widths[i])
-    return (out + least[:, None]).reshape(-1).astype(np.uint32)
+    return out + least[:, None]

@@ -154,6 +154,7 @@ def _write(definition: Broadcast, by_word: bool, remembered: int, end_id: int |
                     sizes.append(size)
                     rest = rest[full:]
             encoder.earlier.clear()  # the worker may do other work next
+            pa.default_memory_pool().release_unused()
             data, size = frames.encode(rest)
             out.write(data)
             keys = pa.concat_arrays(keys) if keys else pa.array([], pa.int64())
@@ -226,7 +227,7 @@ def _documents(file, start: int, batch_ids: int) -> Iterator[pa.RecordBatch]:
                 "key": pa.array(index["keys"][first:last], mask=~index["has_key"][first:last]),
                 "start": pa.array(start + upto[first:last]),
                 "ids": pa.Array.from_buffers(
-                    pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4").tobytes())]
+                    pa.binary(), last - first, [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4", copy=False))]
                 ),
             }
         )

@@ -67,3 +67,12 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert find_contamination(docs.limit(0), items).count() == 0
     assert remove_contamination(docs, items.limit(0)).count() == len(DOCS)
+
+
+@pytest.mark.parametrize("block_windows", [250_000, 4])
+def test_texts_are_scanned_and_cut_in_one_python_call(spark, block_windows):
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string")
+    items = spark.createDataFrame(ITEMS, "item_id long, text string")
+    left = remove_contamination(docs, items, window=4, keep_share=0.25, block_windows=block_windows)
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == (block_windows > 4)
+    assert {r.doc_id: r.text for r in left.collect()}[1] == "He said: \n seven"

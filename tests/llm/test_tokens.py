@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -52,6 +53,15 @@ def test_blocks_give_back_their_values(values):
         assert block.tolist() == values[1024:2048]
 
 
+def test_decoding_takes_little_memory_beside_its_result():
+    data, sizes = patched_frames.encode(np.arange(1 << 20, dtype=np.uint32) * 7919 % 50_000)
+    tracemalloc.start()
+    found = patched_frames.decode(data, np.cumsum(sizes) - sizes)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * found.nbytes
+
+
 @pytest.mark.parametrize("by_word, path", [(True, WORD), (False, BYTE)])
 def test_files_hold_the_ids_in_order_of_the_keys(spark, tmp_path, by_word, path):
     keyed = [(None if i == 9 else (i * 7919) % 1009, t) for i, t in enumerate(texts())] + [(3, "again"), (3, "again")]
