@@ -16,6 +16,10 @@ from playmart.sources.staging import stage_events, stage_songs
 
 SONG_GROUPS = 64
 
+# Tasks that look up the plays of one song. Its plays all lie in one partition of the fact, and
+# what a single task hands over for a partition can't be split again when that is written.
+SONG_PARTS = 16
+
 
 def store_by_song(warehouse: Warehouse, groups: int = SONG_GROUPS) -> None:
     """Let the next reset create the tables that `absorb_delivery` needs.
@@ -56,6 +60,6 @@ def absorb_delivery(
     # Conditions on the partition alone, so that other partitions aren't read.
     own = F.expr("substr(part, instr(part, '-') + 1)") == delivery
     due = warehouse.table("staging_events").where(own | F.substring_index("part", "-", 1).isin(groups))
-    plays = star.build_songplays(due, warehouse.table("staging_songs"), extra=("part",))
+    plays = star.build_songplays(due, warehouse.table("staging_songs"), extra=("part",), parts=SONG_PARTS)
     warehouse.replace_partitions(plays, "fct_songplays")
     warehouse.append(warehouse.spark.createDataFrame([(delivery,)], "delivery STRING"), "deliveries")

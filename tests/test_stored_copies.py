@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmart.operators import star
 from playmart.plans import comparison, deliveries
 from playmart.plans.warehouse import Warehouse
+from playmart.session import setting
 from playmart.sources.staging import stage_events, stage_songs
 
 from helpers import rows, same_multiset
@@ -72,6 +73,26 @@ def test_stopped_delivery_is_run_again(spark, monkeypatch, records, songs, write
     assert same_multiset(fact(warehouse), rows(star.build_songplays(stage_events(records), stage_songs(songs))))
 
 
+def test_plays_of_one_song_are_looked_up_in_several_tasks(spark, monkeypatch, records, songs):
+    song = songs.limit(1).collect()[0]
+    plays = records.where("page = 'NextSong'").withColumns({"artist": F.lit(song.artist_name), "song": F.lit(song.title)})
+    warehouse, tasks = Warehouse.fresh(spark, "one_song"), {}
+    deliveries.store_by_song(warehouse)
+    warehouse.reset()
+    write = warehouse.replace_partitions
+
+    def watched(df, name):
+        tasks[name] = df.select(F.spark_partition_id()).distinct().count()
+        write(df, name)
+
+    monkeypatch.setattr(warehouse, "replace_partitions", watched)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(
+        spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"
+    ):
+        deliveries.absorb_delivery(warehouse, "1", plays, songs)
+    assert tasks["fct_songplays"] > 1
+
+
 def test_copies_differ_by_rows_and_their_repeats(spark, tmp_path):
     pick = random.Random(4)
     values = [(None, None), (None, "a"), (1, None), (1, "a"), (1, "A"), (1, "a "), (2, "é"), (2, "é")]
