@@ -27,6 +27,9 @@ _BASE = 0x9E3779B97F4A7C15
 _SLICE_BYTES = 1 << 20
 _LONG_LINE = 256
 _WHITE = " \t\r\n"
+_DARK, _STOP = np.ones(256, dtype=bool), np.zeros(256, dtype=bool)
+_DARK[list(_WHITE.encode())] = False
+_STOP[list(b".!?")] = True
 _powers = {base: np.ones(1, np.uint64) for base in (_BASE, pow(_BASE, -1, 1 << 64))}
 
 
@@ -40,20 +43,29 @@ def _up_to(n: int) -> list[np.ndarray]:
     return [known[:n] for known in _powers.values()]
 
 
+def _merged(size: int, *places: np.ndarray) -> np.ndarray:
+    """All given places from 0 to size, each once and in order."""
+    marks = np.zeros(size + 1, dtype=bool)
+    for some in places:
+        marks[some] = True
+    return np.flatnonzero(marks)
+
+
 def _line_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where lines and sentences end, within the bytes of all texts; every text's end is one."""
-    after = np.append(data[1:], 10)
-    stop = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
-    ends = np.flatnonzero((data == 10) | (stop & (after == 32))) + 1
-    return np.unique(np.concatenate([ends, offsets[1:]]))
+    ends = data == 10
+    ends[:-1] |= _STOP[data[:-1]] & (data[1:] == 32)
+    return _merged(len(data), np.flatnonzero(ends) + 1, offsets[1:])
 
 
 def _gaps(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where long lines are cut: at about each eighth gap between words, chosen by the 8 bytes before it."""
-    dark = np.flatnonzero(~np.isin(data, list(_WHITE.encode())))
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[: len(ends)]
+    long = ends - starts > _LONG_LINE
+    starts, ends = starts[long], ends[long]
+    dark = np.flatnonzero(_DARK[data]) if len(ends) else ends
     if not len(dark):
         return dark
-    starts = np.concatenate([[0], ends[:-1]])
     first, last = np.searchsorted(dark, starts), np.searchsorted(dark, ends) - 1
     some = first <= last
     first, last = dark[first[some]], dark[last[some]]
@@ -85,7 +97,7 @@ def _lines(texts: pa.Array) -> pa.Array:
         data, offsets = text_bytes(column.fill_null("") if column.null_count else column)
         ends = _line_ends(data, offsets)
         ends = ends[ends > 0]
-        parts.append(_lists(data, np.unique(np.concatenate([[0], ends, _gaps(data, ends), offsets])), offsets))
+        parts.append(_lists(data, _merged(len(data), ends, _gaps(data, ends), offsets), offsets))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 
 
@@ -109,7 +121,7 @@ def _chunks(texts: pa.Array) -> pa.Array:
             before[1:] = lines[:-1]
             before[np.searchsorted(starts, offsets[:-1][np.diff(offsets) > 0])] = 0  # a text's first line follows none
             rolling = mix(lines * np.uint64(31) + before)
-        edges = np.unique(np.concatenate([[0], ends[rolling % np.uint64(3) != 0], offsets]))
+        edges = _merged(len(data), ends[rolling % np.uint64(3) != 0], offsets)
         parts.append(_lists(data, edges, offsets))
     return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.string()))
 

@@ -16,6 +16,12 @@ def made_up(r, n):
     return [line() for _ in range(n)]
 
 
+def test_lines_end_at_line_breaks_and_after_sentences():
+    texts = ["", "One. Two!\nThree?  4.5", None, "a.", " b", "\n. c", ""]
+    cut = [[], ["One.", " Two!\n", "Three?", "  4.5"], [], ["a."], [" b"], ["\n", ".", " c"], []]
+    assert _lines(pa.array(texts)).to_pylist() == cut
+
+
 def test_chunks_join_to_the_text_and_resist_shifts():
     r = random.Random(0)
     passage = made_up(r, 30)
