@@ -16,13 +16,13 @@ from __future__ import annotations
 import io
 import json
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,31 +30,73 @@ from tokenizers import Tokenizer
 
 from playmart.llm import patched_frames as frames
 from playmart.llm.folders import open_folder
-from playmart.llm.text_arrays import slices
+from playmart.llm.text_arrays import slices, text_bytes
 from playmart.session import use_small_batches
 
 MAGIC = b"TOKIDS01"
 INDEX = "_files"
 
-# New pieces that a worker remembers before it forgets those not met since as many before.
+# Pieces that a worker remembers before it forgets those met least.
 # Fewer take less memory and more encoding.
 REMEMBERED = 250_000
 
-# Pieces that a tokenizer which drops white space and cuts letters from punctuation encodes
-# alone as it does in a text: white space ends them, and so does ASCII punctuation (but an
-# apostrophe) after Latin letters. Not after \u0130: in lower case it ends in a combining dot,
-# which the tokenizer joins with the punctuation.
-PIECE = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u024F]++(?=[\x20\x09-\x0D!-&(-/:-@\[-`{-~]|\Z)|[^\x20\x09-\x0D]+")
-
 LATIN_END = 0x100  # letters before it stay single characters in lower case
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_WHITE = np.zeros(256, dtype=bool)
+_WHITE[[32, *range(9, 14)]] = True
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+# An apostrophe may belong to the letters before it.
+_PUNCTUATION = np.zeros(256, dtype=bool)
+_PUNCTUATION[33:127] = ~_LETTER[33:127]
+_PUNCTUATION[[39, *range(48, 58)]] = False
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to Latin letters, up to U+023F.
+
+    Not those of \u0130: in lower case it ends in a combining dot, which tokenizers join with punctuation.
+    """
+    letters = _LETTER[data]
+    leads = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC8))
+    if len(leads):
+        pairs = data[leads].astype(np.int32) << 8 | data[leads + 1]
+        leads = leads[~np.isin(pairs, [0xC397, 0xC3B7, 0xC4B0])]  # the first two are signs
+        letters[leads] = letters[leads + 1] = True
+    return letters
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of texts given as bytes end to end, and where each text's pieces start (one more entry: the end).
+
+    A tokenizer which drops white space and cuts letters from punctuation encodes a piece alone
+    as it does in a text: white space ends it, and so does ASCII punctuation after Latin letters.
+    """
+    dark = ~_WHITE[data]
+    begins = dark.copy()
+    begins[1:] &= ~dark[:-1]
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    begins[edges] = dark[edges]
+    upto = np.concatenate([[0], np.cumsum(dark)])[offsets]
+    data, begins = data[dark], begins[dark]
+    words = np.flatnonzero(begins)
+    others = np.append(np.flatnonzero(~_letters(data)), len(data))
+    cuts = others[np.searchsorted(others, words)]  # the first byte of each word, or of a later one, that isn't a letter's
+    cuts = cuts[cuts < np.append(words[1:], len(data))]
+    begins[cuts[_PUNCTUATION[data[cuts]]]] = True
+    bounds = np.append(np.flatnonzero(begins), len(data))
+    pieces = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    return pieces, np.searchsorted(bounds, upto)
+
 
 class Encoder:
     """Ids as the tokenizers library gives them, without added special tokens.
 
-    With `by_word`, each different PIECE is encoded once and its ids are
-    remembered. That is right for tokenizers that drop white space and never
-    join letters with punctuation.
+    With `by_word`, each different piece (see `_pieces`) is encoded once and its
+    ids are remembered. That is right for tokenizers that drop white space and
+    never join letters with punctuation.
     """
 
     def __init__(self, definition: str, by_word: bool, remembered: int = REMEMBERED):
@@ -72,18 +114,18 @@ class Encoder:
             len(self._cut(letters)) == len(letters) and len(self._cut(["".join(letters)])) == 1
             and self._cut([ascii_lowercase]) == [ascii_lowercase]
         )
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        self.known = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.uint32()))
+        self.met = np.zeros(0, np.int64)  # how often each known piece was met, halved whenever pieces are forgotten
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _plain(self, text: str) -> str:
-        if self.lowers and not any(token in text for token in self.special):
-            lower = text.encode().lower().decode()  # bytes.lower changes A-Z alone
-            return text if any(token in lower for token in self.special) else lower
-        return text
+    def _plain(self, data: np.ndarray) -> np.ndarray:
+        """The texts' bytes, A-Z in lower case unless they hold special tokens or would then."""
+        lower = _LOWER[data] if self.lowers else data
+        special = any(token.encode() in raw for raw in (data.tobytes(), lower.tobytes()) for token in self.special)
+        return data if special else lower
 
     def _cut(self, words: list[str]) -> list[str]:
         """The parts into which the tokenizer cuts a text of these words, as its merges take them."""
@@ -91,33 +133,50 @@ class Encoder:
         text = before.normalize_str(text) if before else text
         return [part for part, _ in cut.pre_tokenize_str(text)] if cut else [text]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        if not self.by_word:
-            return self._ids(texts)
-        found = [PIECE.findall(self._plain(text)) for text in texts]
-        if len(self.known) > self.remembered:
-            self.known, self.earlier = {}, self.known
-        # Most look-ups are made among the few pieces of these texts, not among all known ones.
-        here = dict.fromkeys(set().union(*found))
-        new = []
-        for piece in here:
-            ids = self.known.get(piece) or self.earlier.get(piece)
-            if ids is None:
-                new.append(piece)
-            else:
-                here[piece] = self.known[piece] = ids
-        words = [p for p in new if p.isalpha() and ord(max(p)) < LATIN_END] if self.direct else []
+    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
+        words = [p for p in pieces if p.isalpha() and ord(max(p)) < LATIN_END] if self.direct else []
         parts = {p: p for p in words if p.isascii() and p.islower()}
         words = [p for p in words if p not in parts]
         parts.update(zip(words, self._cut(words) if words else [], strict=True))
         merge = self.tokenizer.model.tokenize
-        encoded = {p: np.array([token.id for token in merge(part)], dtype="<u4").tobytes() for p, part in parts.items()}
-        rest = [p for p in new if p not in encoded]
+        encoded = {p: [token.id for token in merge(part)] for p, part in parts.items()}
+        rest = [p for p in pieces if p not in encoded]
         encoded.update(zip(rest, self._ids(rest)))
-        self.known.update(encoded)
-        here.update(encoded)
-        return [b"".join(map(here.__getitem__, pieces)) for pieces in found]
+        return pa.array([encoded[p] for p in pieces], self.ids.type)
+
+    def _forget(self) -> None:
+        """Drop the pieces met least, so that those of common words stay."""
+        self.met //= 2
+        kept = pa.array(self.met > 0)
+        self.known, self.ids, self.met = self.known.filter(kept), self.ids.filter(kept), self.met[self.met > 0]
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a text column end to end, and where each text's start (one more entry: the end)."""
+        texts = texts.fill_null("") if texts.null_count else texts
+        if self.by_word:
+            if len(self.known) > self.remembered:
+                self._forget()
+            data, offsets = text_bytes(texts)
+            pieces, first = _pieces(self._plain(data), offsets)
+            places = pc.index_in(pieces, value_set=self.known)
+            if places.null_count:
+                new = pieces.filter(places.is_null()).unique()
+                found = pc.add(pc.index_in(pieces, value_set=new), len(self.known))
+                places = pc.coalesce(places, found)
+                self.known = pa.concat_arrays([self.known, new])
+                self.ids = pa.concat_arrays([self.ids, self._encode_pieces(new.to_pylist())])
+            places = places.to_numpy()
+            self.met = np.pad(self.met, (0, len(self.known) - len(self.met)))
+            self.met += np.bincount(places, minlength=len(self.known))
+            ids = self.ids.take(pa.array(places))
+        else:
+            ids, first = pa.array(self._ids(texts.to_pylist()), self.ids.type), np.arange(len(texts) + 1)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first].astype(np.int64)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit numbers."""
+        ids, bounds = self.encode_column(pa.array(texts, pa.string()))
+        return [part.astype("<u4").tobytes() for part in np.split(ids, bounds[1:-1])] if texts else []
 
 
 _encoders: dict[tuple[str, bool, int], Encoder] = {}
@@ -132,8 +191,6 @@ def _encoder(*settings) -> Encoder:
 
 
 def _write(definition: Broadcast, by_word: bool, remembered: int, end_id: int | None, folder: str):
-    end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}.tokens"
@@ -145,15 +202,16 @@ def _write(definition: Broadcast, by_word: bool, remembered: int, end_id: int |
             for batch in batches:
                 keys.append(batch["key"])
                 for a, b in slices(batch["text"], 1 << 20):
-                    ids = [i + end for i in encoder.encode([t or "" for t in batch["text"].slice(a, b - a).to_pylist()])]
-                    lengths.append(np.array([len(i) // 4 for i in ids]))
-                    rest = np.concatenate([rest, np.frombuffer(b"".join(ids), "<u4")])
+                    ids, bounds = encoder.encode_column(batch["text"].slice(a, b - a))
+                    if end_id is not None:
+                        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                    lengths.append(np.diff(bounds))
+                    rest = np.concatenate([rest, ids])
                     full = len(rest) // frames.BLOCK * frames.BLOCK
                     data, size = frames.encode(rest[:full])
                     out.write(data)
                     sizes.append(size)
                     rest = rest[full:]
-            encoder.earlier.clear()  # the worker may do other work next
             pa.default_memory_pool().release_unused()
             data, size = frames.encode(rest)
             out.write(data)

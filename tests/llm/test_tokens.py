@@ -3,6 +3,7 @@ import random
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -92,3 +93,14 @@ def test_every_letter_before_a_letter_a_blank_and_punctuation():
     with open(WORD, encoding="utf-8") as file:
         found = Encoder(file.read(), by_word=True).encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(WORD, texts)
+
+
+def test_common_pieces_stay_known_when_others_are_forgotten():
+    r = random.Random(2)
+    made = [" ".join(["often", *("".join(r.choices("abcdeÉ'.", k=6)) for _ in range(30)), "often."]) for _ in range(40)]
+    with open(WORD, encoding="utf-8") as file:
+        encoder = Encoder(file.read(), by_word=True, remembered=50)
+    for text, wanted in zip(made, library_ids(WORD, made)):
+        ids, starts = encoder.encode_column(pa.array([None, text, text]).slice(1))
+        assert ids.tolist() == wanted * 2 and starts.tolist() == [0, len(wanted), 2 * len(wanted)]
+    assert "often" in encoder.known.to_pylist() and len(encoder.known) < 200
