@@ -45,13 +45,13 @@ def compare_copies(first: Mapping[str, DataFrame], second: Mapping[str, DataFram
     for name, table in first.items():
         path = f"{folder}/{name}"
         differing_rows(table, second[name]).write.parquet(path)
-        found = table.sparkSession.read.parquet(path).select("found_in", "excess")
-        one, here = F.lit(1).cast("bigint"), F.col("found_in")
+        found = table.sparkSession.read.schema("found_in string, excess bigint").parquet(path)
+        one, excess, in_second = F.lit(1).cast("bigint"), F.col("excess"), F.col("found_in") == "second"
+        # The copies have as many rows in common, so the second has the first's rows but for the excess.
+        more_in_second = F.when(in_second, excess).otherwise(-excess)
         for rows, counts in (
-            (table.sparkSession.range(1), {}),
-            (table, {"first_rows": one}),
-            (second[name], {"second_rows": one}),
-            (found, {f"only_{copy}": F.when(here == copy, F.col("excess")) for copy in ("first", "second")}),
+            (table, {"first_rows": one, "second_rows": one}),
+            (found, {"second_rows": more_in_second, "only_first": F.when(~in_second, excess), "only_second": F.when(in_second, excess)}),
         ):
             sums = [F.coalesce(F.sum(counts.get(count, F.lit(0))), F.lit(0)).alias(count) for count in _COUNTS]
             parts.append(rows.agg(*sums).select(F.lit(name).alias("source"), *_COUNTS))

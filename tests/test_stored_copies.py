@@ -112,6 +112,16 @@ def test_copies_differ_by_rows_and_their_repeats(spark, tmp_path):
         comparison.differing_rows(empty, table(first))
 
 
+def test_second_copy_is_not_read_again_for_its_row_count(spark, tmp_path):
+    copies = []
+    for name, rows in (("first", [(1, "a"), (1, "a"), (None, None)]), ("second", [(1, "a"), (2, "b"), (3, "c"), (None, None)])):
+        spark.createDataFrame(rows, "x int, y string").write.parquet(str(tmp_path / name))
+        copies.append({"table": spark.read.parquet(str(tmp_path / name))})
+    found = comparison.compare_copies(*copies, str(tmp_path / "out"))
+    assert list(map(tuple, found.collect())) == [("table", 3, 4, 1, 2)]
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"first", "table"}
+
+
 def test_rows_are_dealt_out_before_they_are_counted(spark):
     table = spark.createDataFrame([(1, "a")], "x int, y string")
     plan = comparison.differing_rows(table, table)._jdf.queryExecution().executedPlan().toString()
