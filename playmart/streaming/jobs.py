@@ -159,15 +159,17 @@ def _remembering(spark: SparkSession):
     return store
 
 
-def _count_stream(spark: SparkSession, plays: DataFrame, groups: StructType, play: Column, root: str) -> DataFrame:
-    """`plays` and distinct `users` per group, from a stream of plays with `user_id`.
+def _count_stream(
+    spark: SparkSession, plays: DataFrame, played_by: DataFrame, groups: StructType, play: Column, root: str
+) -> DataFrame:
+    """`plays` and distinct `users` per group, from a stream of plays and one of their `user_id`.
 
     Plays are counted batch by batch. A listener counts in the batch in which the
     state store first sees it in a group.
     """
     counted = Changes(spark, f"{root}/plays", StructType([*groups, *schemas.struct("plays BIGINT")]))
     met = Changes(spark, f"{root}/users", StructType([*groups, *schemas.struct("users BIGINT")]))
-    firsts = plays.where("user_id is not null").select(*groups.names, "user_id").dropDuplicates()
+    firsts = played_by.where("user_id is not null").select(*groups.names, "user_id").dropDuplicates()
     with _remembering(spark):
         queries = [
             rows.writeStream.foreachBatch(apply)
@@ -194,11 +196,19 @@ def weekly_plays_stream(
     """Keep the weekly engagement report current while log files stream in.
 
     Every start time has its own row in the time dimension, so the week is taken
-    from the start time directly.
+    from the start time directly. Listeners are taken from the log alone: looking a
+    play's song up can repeat the play, but never adds or removes its listener.
     """
-    fact = star.build_songplays(stage_events(log_record_stream(spark, landing, max_files)), staged_songs)
-    fact = fact.withColumn("week", F.weekofyear("start_time").cast("smallint"))
-    report = _count_stream(spark, fact, schemas.struct("week SMALLINT, level STRING"), F.col("songplay_id"), root)
+    def week(start_time: Column) -> Column:
+        return F.weekofyear(start_time).cast("smallint").alias("week")
+
+    events = stage_events(log_record_stream(spark, landing, max_files))
+    # Spark doesn't drop unused columns of a stream that is written batch by batch.
+    plays = star.build_songplays(events, staged_songs).select(week(F.col("start_time")), "level", "songplay_id")
+    played_by = events.where(F.col("page") == star.PLAY_PAGE).select(
+        week(epoch_ms_to_start_time("ts")), "level", F.col("userId").alias("user_id")
+    )
+    report = _count_stream(spark, plays, played_by, schemas.struct("week SMALLINT, level STRING"), F.col("songplay_id"), root)
     ratio = F.when(F.col("users") > 0, F.expr("plays div users"))
     return report.select(
         "week", "level", F.col("plays").alias("count_songplays"), F.col("users").alias("count_users"),
@@ -215,7 +225,7 @@ def plays_per_minute_stream(spark: SparkSession, landing: str, root: str, max_fi
         .withColumn("window_start", minute_floor(epoch_ms_to_start_time("ts")))
         .withColumnRenamed("userId", "user_id")
     )
-    return _count_stream(spark, plays, schemas.struct("window_start TIMESTAMP_NTZ, level STRING"), F.lit(1), root)
+    return _count_stream(spark, plays, plays, schemas.struct("window_start TIMESTAMP_NTZ, level STRING"), F.lit(1), root)
 
 
 def user_level_upserts_stream(spark: SparkSession, landing: str, root: str, max_files: int = 16) -> DataFrame:

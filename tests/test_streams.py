@@ -61,6 +61,25 @@ def test_weekly_plays(tmp_path, spark, small_dir, records, deliver):
     assert same_multiset(rows(found), rows(reports.weekly_plays(star.build_songplays(staged, songs), star.build_time(staged))))
 
 
+def test_weekly_listeners_are_counted_without_looking_songs_up(tmp_path, monkeypatch, spark, small_dir, records):
+    # Every record twice, some without a listener, and every song twice.
+    odd = records.unionAll(records).withColumn("userId", F.when(F.col("sessionId") % 5 == 0, "").otherwise(F.col("userId")))
+    odd.write.parquet(f"{tmp_path}/landing")
+    songs = stage_songs(spark.read.parquet(f"{small_dir}/song_catalog.parquet"))
+    songs, streamed, count = songs.unionAll(songs), {}, streams._count_stream
+
+    def watched(spark, plays, played_by, *rest):
+        streamed.update(plays=plays, played_by=played_by)
+        return count(spark, plays, played_by, *rest)
+
+    monkeypatch.setattr(streams, "_count_stream", watched)
+    found = streams.weekly_plays_stream(spark, f"{tmp_path}/landing", songs, f"{tmp_path}/weeks")
+    staged = stage_events(odd)
+    assert same_multiset(rows(found), rows(reports.weekly_plays(star.build_songplays(staged, songs), star.build_time(staged))))
+    assert streamed["plays"].columns == ["week", "level", "songplay_id"]
+    assert "Join" not in streamed["played_by"]._jdf.queryExecution().analyzed().toString()
+
+
 def test_latest_users(tmp_path, spark, records, deliver):
     for part in (0, 2, 1):
         found = streams.user_level_upserts_stream(spark, deliver(part), f"{tmp_path}/users", max_files=1)
